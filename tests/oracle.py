@@ -73,7 +73,8 @@ def compare(spark_df, sql: str, data_dir: str) -> tuple[list, list]:
     got = spark_df.collect()
     cols = spark_df.columns
     con = duck(data_dir)
-    ref = con.execute(sql).fetchdf()
-    ref = ref[cols]
-    ref_rows = [tuple(r) for r in ref.itertuples(index=False)]
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    order = [names.index(c) for c in cols]
+    ref_rows = [tuple(r[i] for i in order) for r in cur.fetchall()]
     return rows_of([tuple(r) for r in got]), rows_of(ref_rows)
