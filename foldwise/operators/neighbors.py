@@ -154,3 +154,44 @@ def expand_k(neighbours: DataFrame, ks: Sequence[int]) -> DataFrame:
     return neighbours.withColumn(
         "k", F.explode(F.filter(F.array(*[F.lit(int(v)) for v in ks]), lambda v: F.col("rank") <= v))
     )
+
+
+def _block_distances(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    if left.empty or right.empty:
+        return pd.DataFrame({"query_id": [], "train_id": [], "distance": []})
+    Q = np.stack(left["_qf"].to_numpy()).astype(np.float64)
+    X = np.stack(right["_tf"].to_numpy()).astype(np.float64)
+    # Exact differences, in query chunks that keep the temporary array bounded.
+    chunk = max(1, 4_000_000 // max(1, X.shape[0] * X.shape[1]))
+    parts = []
+    for s in range(0, Q.shape[0], chunk):
+        diff = Q[s : s + chunk, None, :] - X[None, :, :]
+        parts.append(np.sqrt(np.einsum("ijk,ijk->ij", diff, diff)))
+    d = np.concatenate(parts, axis=0)
+    return pd.DataFrame(
+        {
+            "query_id": np.repeat(left["query_id"].to_numpy(), X.shape[0]),
+            "train_id": np.tile(right["train_id"].to_numpy(), Q.shape[0]),
+            "distance": d.ravel(),
+        }
+    )
+
+
+def pair_distances(queries: DataFrame, train: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Euclidean distance of every (query, training row) pair, in bounded co-grouped blocks.
+    Only for outputs that are the full product by definition."""
+    q = queries.select(F.col("query_id").alias("query_id"), F.col("features").alias("_qf"))
+    t = train.select(F.col("train_id").alias("train_id"), F.col("features").alias("_tf"))
+    counts = q.agg(F.count(F.lit(1)).alias("nq")).crossJoin(t.agg(F.count(F.lit(1)).alias("nt"))).first()
+    bq = max(1, math.ceil((counts["nq"] or 0) / block_rows))
+    bt = max(1, math.ceil((counts["nt"] or 0) / block_rows))
+    qb = q.withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.lit(bq)).cast("int")).withColumn(
+        "_tb", F.explode(F.sequence(F.lit(0), F.lit(bt - 1)))
+    )
+    tb = t.withColumn("_tb", F.pmod(F.xxhash64("train_id"), F.lit(bt)).cast("int")).withColumn(
+        "_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))
+    )
+    schema = "query_id long, train_id long, distance double"
+    return qb.groupBy("_qb", "_tb").cogroup(tb.groupBy("_qb", "_tb")).applyInPandas(
+        _block_distances, schema
+    )

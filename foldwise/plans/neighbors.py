@@ -11,13 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators.crossval import (
+    TEST_CONTEXT,
     label_counts_by_context,
     majority_label,
     outer_folds,
+    search_contexts,
     training_copies,
 )
-from foldwise.operators.neighbors import knn_join, vote_nearest_tie
-from foldwise.sources.datasets import valid_digits
+from foldwise.operators.neighbors import (
+    expand_k,
+    knn_join,
+    mean_target,
+    pair_distances,
+    vote_nearest_tie,
+    vote_smallest_tie,
+)
+from foldwise.operators.scaling import apply_array_zscore, array_stats
+from foldwise.sources.datasets import (
+    DIGIT_PIXELS,
+    HANDWRITING_PIXELS,
+    prepare_digits,
+    valid,
+    valid_airfoil,
+    valid_digits,
+    valid_mail,
+)
+from foldwise.sources.tables import HANDWRITING, read_table
 
 NEIGHBOURS = 5
 
@@ -81,3 +100,326 @@ def knn_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("n_correct") / F.col("n_test")).alias("accuracy"),
         )
     )
+
+
+K_GRID = list(range(1, 21))
+
+
+def featureless_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent training label (smaller on ties) for every held-out mail row."""
+    rows = outer_folds(valid_mail(spark, data_dir))
+    return featureless_predictions(rows).select(
+        F.col("row_id").cast("long"), F.col("fold_id").cast("int"), F.col("prediction").cast("int")
+    )
+
+
+def training_means(rows: DataFrame, value: str = "label") -> DataFrame:
+    """Mean of ``value`` over each fold's training part, from per-fold sums (tiny tables)."""
+    per_fold = rows.groupBy("fold_id").agg(F.sum(value).alias("s"), F.count(F.lit(1)).alias("n"))
+    return (
+        training_copies(per_fold)
+        .groupBy("ctx")
+        .agg((F.sum("s") / F.sum("n")).alias("prediction"))
+        .withColumnRenamed("ctx", "fold_id")
+    )
+
+
+def featureless_regress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean training sound level for every held-out airfoil test."""
+    rows = outer_folds(valid_airfoil(spark, data_dir).withColumnRenamed("target", "label"))
+    return rows.select("row_id", "fold_id").join(training_means(rows), "fold_id").select(
+        F.col("row_id").cast("long"), F.col("fold_id").cast("int"),
+        F.col("prediction").cast("double"),
+    )
+
+
+def scaled_outer_knn(rows: DataFrame, k: int) -> DataFrame:
+    """Neighbours within each outer fold, on features standardised with the mean and
+    population sd of that fold's training part (sd 0 counts as 1)."""
+    train = training_copies(rows)
+    stats = array_stats(train, ["ctx"], population=True)
+    q = apply_array_zscore(rows.withColumn("ctx", F.col("fold_id")), stats, on=["ctx"])
+    t = apply_array_zscore(train, stats, on=["ctx"])
+    return knn_join(
+        q.select("ctx", F.col("row_id").alias("query_id"), "features"),
+        t.select("ctx", F.col("row_id").alias("train_id"), "features", "label"),
+        k,
+        ["ctx"],
+    )
+
+
+def knn_classify_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5-neighbour vote on mail features standardised with training statistics; a tied vote
+    goes to the smaller label."""
+    rows = outer_folds(valid_mail(spark, data_dir))
+    pred = vote_smallest_tie(scaled_outer_knn(rows, NEIGHBOURS), ["ctx", "query_id"])
+    return pred.select(
+        F.col("query_id").cast("long").alias("row_id"), F.col("ctx").cast("int").alias("fold_id"),
+        F.col("prediction").cast("int"),
+    )
+
+
+def knn_regress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airfoil sound level predicted as the plain mean target of the 5 nearest training tests."""
+    rows = outer_folds(valid_airfoil(spark, data_dir).withColumnRenamed("target", "label"))
+    pred = mean_target(scaled_outer_knn(rows, NEIGHBOURS), ["ctx", "query_id"])
+    return pred.select(
+        F.col("query_id").cast("long").alias("row_id"), F.col("ctx").cast("int").alias("fold_id"),
+        F.col("prediction").cast("double"),
+    )
+
+
+def _handwriting_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = read_table(spark, data_dir, HANDWRITING)
+    px = F.col("pixels")
+    return d.where(
+        (F.size(px) == HANDWRITING_PIXELS) & ~F.exists(px, lambda x: x.isNull())
+    ).select(
+        F.col("image_id").alias("row_id"), "label", "split",
+        F.transform(px, lambda v: v.cast("double") / F.lit(255.0)).alias("features"),
+    )
+
+
+def nearest_training_images(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
+    """For each test image, the k nearest labelled training images (ties to the smaller id)."""
+    imgs = _handwriting_images(spark, data_dir)
+    q = imgs.where(F.col("split") == "test").select(
+        F.lit(0).alias("ctx"), F.col("row_id").alias("query_id"), "features"
+    )
+    t = imgs.where((F.col("split") == "train") & F.col("label").isNotNull()).select(
+        F.lit(0).alias("ctx"), F.col("row_id").alias("train_id"), "features",
+        F.col("label").cast("int").alias("label"),
+    )
+    n = knn_join(q, t, k, ["ctx"])
+    return n.select(
+        F.col("query_id").cast("long"), F.col("rank").cast("int"), F.col("train_id").cast("long"),
+        F.col("label").cast("int").alias("train_label"), F.col("distance").cast("double"),
+    )
+
+
+def pairwise_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Euclidean distance from every unlabelled digit scan to every labelled one.
+
+    The result is by definition the full query x training product; it is computed in
+    bounded blocks by ``pair_distances`` rather than as a cross join."""
+    d = prepare_digits(spark, data_dir)
+    unlabelled = (
+        F.col("label").isNull()
+        & (F.size("features") == DIGIT_PIXELS)
+        & ~F.exists("features", lambda x: x.isNull())
+    )
+    q = d.where(unlabelled).select(
+        F.col("row_id").alias("query_id"), "features"
+    )
+    t = valid(d).select(F.col("row_id").alias("train_id"), "features")
+    return pair_distances(q, t).select(
+        F.col("query_id").cast("long"), F.col("train_id").cast("long"), "distance"
+    )
+
+
+def _choose_k(scores: DataFrame, score_col: str) -> DataFrame:
+    """Per outer fold: the k of highest mean inner score, the smaller k on ties."""
+    inner = scores.where(F.col("vfold") != TEST_CONTEXT).groupBy("outer", "k").agg(
+        F.avg(score_col).alias("mean_score")
+    )
+    chosen = inner.groupBy("outer").agg(
+        F.min_by("k", F.struct(-F.col("mean_score"), F.col("k"))).alias("chosen_k")
+    )
+    return inner.join(chosen, "outer")
+
+
+def _knn_grid_classify(rows: DataFrame, rule: str, k_inner: int, scaled: bool,
+                       vote) -> DataFrame:
+    q, t = search_contexts(rows, rule, k_inner)
+    ctx = ["outer", "vfold"]
+    if scaled:
+        stats = array_stats(t, ctx, population=True)
+        q = apply_array_zscore(q, stats, on=ctx)
+        t = apply_array_zscore(t, stats, on=ctx)
+    neigh = knn_join(
+        q.select(*ctx, F.col("row_id").alias("query_id"), "features"),
+        t.select(*ctx, F.col("row_id").alias("train_id"), "features", "label"),
+        max(K_GRID), ctx,
+    )
+    pred = vote(expand_k(neigh, K_GRID), [*ctx, "query_id", "k"])
+    truth = q.select(*ctx, F.col("row_id").alias("query_id"), F.col("label").alias("truth"))
+    scored = pred.join(truth, [*ctx, "query_id"])
+    acc = scored.groupBy(*ctx, "k").agg(
+        F.avg((F.col("prediction") == F.col("truth")).cast("double")).alias("acc")
+    )
+    return acc
+
+
+def knn_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbour count k in 1..20 chosen per outer fold by inner 5-fold accuracy (ties to the
+    smaller k), then the chosen k refitted on the training part and scored on the fold.
+    One neighbour search at k = 20 serves all k, folds and the refit."""
+    rows = outer_folds(valid_digits(spark, data_dir))
+    acc = _knn_grid_classify(rows, "hash", 5, scaled=False, vote=vote_nearest_tie).persist()
+    choice = _choose_k(acc, "acc")
+    test = acc.where(F.col("vfold") == TEST_CONTEXT).select("outer", "k", F.col("acc").alias("test"))
+    return choice.join(test, ["outer", "k"], "left").select(
+        F.col("outer").cast("int").alias("fold_id"), F.col("k").cast("int"),
+        F.col("mean_score").alias("mean_validation_accuracy"),
+        (F.col("k") == F.col("chosen_k")).alias("chosen"),
+        F.when(F.col("k") == F.col("chosen_k"), F.col("test")).alias("test_accuracy"),
+    )
+
+
+def knn_grid_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k in 1..20 chosen by stratified 5-fold accuracy on scaled mail features (scaling fitted
+    on each inner training set, ties to the smaller label), then scored on each outer fold."""
+    rows = outer_folds(valid_mail(spark, data_dir))
+    acc = _knn_grid_classify(rows, "stratified", 5, scaled=True, vote=vote_smallest_tie).persist()
+    choice = _choose_k(acc, "acc").select("outer", "chosen_k").distinct()
+    test = acc.where(F.col("vfold") == TEST_CONTEXT)
+    return choice.join(test, (test.outer == choice.outer) & (test.k == choice.chosen_k)).select(
+        choice.outer.cast("int").alias("fold_id"), F.col("chosen_k").cast("int"),
+        F.col("acc").alias("test_accuracy"),
+    )
+
+
+def knn_grid_regress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k in 1..20 chosen by mean R squared on 3 contiguous inner folds (scaling fitted on each
+    inner training set), then the test mean squared error of each outer fold."""
+    rows = outer_folds(valid_airfoil(spark, data_dir).withColumnRenamed("target", "label"))
+    q, t = search_contexts(rows, "contiguous", 3)
+    ctx = ["outer", "vfold"]
+    stats = array_stats(t, ctx, population=True)
+    q = apply_array_zscore(q, stats, on=ctx)
+    t = apply_array_zscore(t, stats, on=ctx)
+    neigh = knn_join(
+        q.select(*ctx, F.col("row_id").alias("query_id"), "features"),
+        t.select(*ctx, F.col("row_id").alias("train_id"), "features", "label"),
+        max(K_GRID), ctx,
+    )
+    pred = mean_target(expand_k(neigh, K_GRID), [*ctx, "query_id", "k"])
+    truth = q.select(*ctx, F.col("row_id").alias("query_id"), F.col("label").alias("truth"))
+    scored = pred.join(truth, [*ctx, "query_id"])
+    fit = scored.groupBy(*ctx, "k").agg(
+        F.sum(F.pow(F.col("prediction") - F.col("truth"), 2)).alias("sse"),
+        (F.var_pop("truth") * F.count(F.lit(1))).alias("sst"),
+        F.avg(F.pow(F.col("prediction") - F.col("truth"), 2)).alias("mse"),
+    ).withColumn("r2", F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst"))).persist()
+    choice = _choose_k(fit, "r2").select("outer", "chosen_k").distinct()
+    test = fit.where(F.col("vfold") == TEST_CONTEXT)
+    return choice.join(test, (test.outer == choice.outer) & (test.k == choice.chosen_k)).select(
+        choice.outer.cast("int").alias("fold_id"), F.col("chosen_k").cast("int"),
+        F.col("mse").alias("test_mse"),
+    )
+
+
+# ---- DuckDB statements of the same results (brute force over all pairs, small inputs) ----
+
+_DIGIT_FOLDS = """
+WITH v AS (
+  SELECT scan_id AS row_id, label, CAST(pixels AS DOUBLE[]) AS x FROM digit_scans
+  WHERE label BETWEEN 0 AND 9 AND len(pixels) = 256
+    AND len(list_filter(pixels, lambda p: p IS NULL)) = 0
+), f AS (
+  SELECT *, (row_number() OVER (ORDER BY md5('3:' || row_id::VARCHAR), row_id) - 1) % 3 AS fold_id
+  FROM v
+), nn AS (
+  SELECT * FROM (
+    SELECT q.row_id, q.fold_id, t.label, t.row_id AS train_id,
+           row_number() OVER (PARTITION BY q.row_id
+             ORDER BY sqrt(list_sum(list_transform(list_zip(q.x, t.x),
+                                   lambda p: (p[1] - p[2]) * (p[1] - p[2])))), t.row_id) AS rk
+    FROM f q JOIN f t ON q.fold_id <> t.fold_id)
+  WHERE rk <= 5
+), votes AS (
+  SELECT row_id, fold_id, label, count(*) AS n, min(rk) AS best FROM nn GROUP BY ALL
+), knn AS (
+  SELECT row_id, fold_id, arg_min(label, (-n, best)) AS prediction FROM votes GROUP BY ALL
+), counts AS (
+  SELECT o.fold_id, f.label, count(*) AS n FROM f, range(3) o(fold_id)
+  WHERE f.fold_id <> o.fold_id GROUP BY ALL
+), majority AS (
+  SELECT fold_id, arg_min(label, (-n, label)) AS prediction FROM counts GROUP BY fold_id
+)
+"""
+
+KNN_CLASSIFY_SQL = _DIGIT_FOLDS + """
+SELECT CAST(row_id AS BIGINT) AS row_id, CAST(fold_id AS INTEGER) AS fold_id,
+       CAST(prediction AS INTEGER) AS prediction
+FROM knn
+"""
+
+KNN_BASELINE_COMPARISON_SQL = _DIGIT_FOLDS + """
+, preds AS (
+  SELECT row_id, fold_id, 'knn' AS algorithm, prediction FROM knn
+  UNION ALL
+  SELECT f.row_id, f.fold_id, 'featureless', m.prediction FROM f JOIN majority m USING (fold_id)
+)
+SELECT 'digits' AS data_set, CAST(p.fold_id AS INTEGER) AS fold_id, algorithm,
+       CAST(count(*) AS BIGINT) AS n_test,
+       CAST(sum(CASE WHEN p.prediction = f.label THEN 1 ELSE 0 END) AS BIGINT) AS n_correct,
+       (sum(CASE WHEN p.prediction = f.label THEN 1 ELSE 0 END) / count(*))::DOUBLE AS accuracy
+FROM preds p JOIN f USING (row_id)
+GROUP BY p.fold_id, algorithm
+"""
+
+FEATURELESS_CLASSIFY_SQL = """
+WITH v AS (
+  SELECT mail_id AS row_id, is_spam AS label FROM mail_messages
+  WHERE is_spam IN (0, 1) AND COLUMNS(* EXCLUDE (mail_id, is_spam)) IS NOT NULL
+), f AS (
+  SELECT *, (row_number() OVER (ORDER BY md5('3:' || row_id::VARCHAR), row_id) - 1) % 3 AS fold_id
+  FROM v
+), counts AS (
+  SELECT o.fold_id, f.label, count(*) AS n FROM f, range(3) o(fold_id)
+  WHERE f.fold_id <> o.fold_id GROUP BY ALL
+), majority AS (
+  SELECT fold_id, arg_min(label, (-n, label)) AS prediction FROM counts GROUP BY fold_id
+)
+SELECT CAST(row_id AS BIGINT) AS row_id, CAST(fold_id AS INTEGER) AS fold_id,
+       CAST(prediction AS INTEGER) AS prediction
+FROM f JOIN majority USING (fold_id)
+"""
+
+FEATURELESS_REGRESS_SQL = """
+WITH v AS (
+  SELECT test_id AS row_id, sound_db FROM airfoil_tests
+  WHERE frequency_hz IS NOT NULL AND angle_deg IS NOT NULL AND chord_m IS NOT NULL
+    AND velocity_ms IS NOT NULL AND thickness_m IS NOT NULL AND sound_db IS NOT NULL
+), f AS (
+  SELECT *, (row_number() OVER (ORDER BY md5('3:' || row_id::VARCHAR), row_id) - 1) % 3 AS fold_id
+  FROM v
+), m AS (
+  SELECT o.fold_id, avg(f.sound_db) AS prediction FROM f, range(3) o(fold_id)
+  WHERE f.fold_id <> o.fold_id GROUP BY o.fold_id
+)
+SELECT CAST(row_id AS BIGINT) AS row_id, CAST(fold_id AS INTEGER) AS fold_id,
+       prediction::DOUBLE AS prediction
+FROM f JOIN m USING (fold_id)
+"""
+
+NEAREST_TRAINING_IMAGES_SQL = """
+WITH img AS (
+  SELECT image_id, label, split, list_transform(pixels, lambda p: p / 255.0) AS x
+  FROM handwriting
+  WHERE len(pixels) = 784 AND len(list_filter(pixels, lambda p: p IS NULL)) = 0
+), pairs AS (
+  SELECT q.image_id AS query_id, t.image_id AS train_id, t.label AS train_label,
+         sqrt(list_sum(list_transform(list_zip(q.x, t.x),
+              lambda p: (p[1] - p[2]) * (p[1] - p[2])))) AS distance
+  FROM img q JOIN img t ON q.split = 'test' AND t.split = 'train' AND t.label IS NOT NULL
+)
+SELECT CAST(query_id AS BIGINT) AS query_id, CAST(rk AS INTEGER) AS rank,
+       CAST(train_id AS BIGINT) AS train_id, CAST(train_label AS INTEGER) AS train_label,
+       distance::DOUBLE AS distance
+FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY distance, train_id) AS rk
+      FROM pairs)
+WHERE rk <= 5
+"""
+
+PAIRWISE_DISTANCE_SQL = """
+WITH d AS (
+  SELECT scan_id, label, CAST(pixels AS DOUBLE[]) AS x FROM digit_scans
+  WHERE len(pixels) = 256 AND len(list_filter(pixels, lambda p: p IS NULL)) = 0
+)
+SELECT CAST(q.scan_id AS BIGINT) AS query_id, CAST(t.scan_id AS BIGINT) AS train_id,
+       sqrt(list_sum(list_transform(list_zip(q.x, t.x),
+            lambda p: (p[1] - p[2]) * (p[1] - p[2]))))::DOUBLE AS distance
+FROM d q JOIN d t ON q.label IS NULL AND t.label BETWEEN 0 AND 9
+"""
