@@ -38,10 +38,12 @@ def outer_copies(
     k_inner: int = 3,
     scale_features: bool = True,
     scale_target: bool = False,
+    inner_rule: str = "hash",
 ) -> DataFrame:
     """One copy of all rows per outer fold f (copy_id = f, hold = fold_id), standardised with
     the mean and sample sd of f's training part (a constant feature is only centred), with
-    inner folds by md5 of '<f>:<id>' inside the training part (-1 on fold f).
+    inner folds by md5 of '<f>:<id>' inside the training part (-1 on fold f), or with
+    ``inner_rule='stratified'`` unshuffled per-class folds in id order.
 
     ``rows`` has row_id, features, target and fold_id."""
     copies = rows.withColumn("copy_id", F.explode(F.sequence(F.lit(0), F.lit(k_outer - 1))))
@@ -54,10 +56,13 @@ def outer_copies(
         copies = copies.join(F.broadcast(t), "copy_id").withColumn(
             "target", (F.col("target") - F.col("_tm")) / F.col("_ts")
         ).drop("_tm", "_ts")
-    inner = FO.kfold_assign(
-        copies.where(F.col("fold_id") != F.col("copy_id")).select("copy_id", "row_id"),
-        "row_id", k_inner, seed=F.col("copy_id"), partition_cols=["copy_id"], fold_col="inner",
-    )
+    in_part = copies.where(F.col("fold_id") != F.col("copy_id"))
+    if inner_rule == "stratified":
+        inner = FO.stratified_folds(in_part.select("copy_id", "row_id", F.col("target").alias("label")),
+                                    "row_id", "label", k_inner, ["copy_id"], "inner").drop("label")
+    else:
+        inner = FO.kfold_assign(in_part.select("copy_id", "row_id"), "row_id", k_inner,
+                                seed=F.col("copy_id"), partition_cols=["copy_id"], fold_col="inner")
     return (
         copies.join(inner, ["copy_id", "row_id"], "left")
         .select(

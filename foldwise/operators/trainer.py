@@ -64,6 +64,7 @@ class ModelSpec:
     outer: int = 0
     vfold: int = REFIT
     copy_id: int = 0
+    l2: float = 0.0  # penalty l2/2 ||W||^2 on the weight matrices (not the biases)
     seed: int = 0
     tags: dict = field(default_factory=dict)
 
@@ -124,7 +125,7 @@ def loss_and_grad(loss: str, out: np.ndarray, y: np.ndarray) -> tuple[np.ndarray
     raise ValueError(f"unknown loss {loss}")
 
 
-def gradients(params, X, y, loss: str, reduce: str, bias: bool) -> list[np.ndarray]:
+def gradients(params, X, y, loss: str, reduce: str, bias: bool, l2: float = 0.0) -> list[np.ndarray]:
     out, inputs = forward(params, X)
     _, g = loss_and_grad(loss, out, y)
     if reduce == "mean":
@@ -137,6 +138,9 @@ def gradients(params, X, y, loss: str, reduce: str, bias: bool) -> list[np.ndarr
         grads[2 * i + 1] = g.sum(axis=0) if bias else np.zeros_like(params[2 * i + 1])
         if i > 0:
             g = (g @ params[2 * i]) * (h > 0)
+    if l2:
+        for i in range(n_layers):
+            grads[2 * i] = grads[2 * i] + l2 * params[2 * i]
     return grads
 
 
@@ -163,7 +167,7 @@ def run_epoch(spec: ModelSpec, params, X, y, row_ids, epoch: int, shard: int):
     bs = spec.batch_size
     for s in range(0, len(order), bs):
         idx = order[s : s + bs]
-        g = gradients(p, X[idx], y[idx], spec.loss, spec.grad_reduce, spec.bias)
+        g = gradients(p, X[idx], y[idx], spec.loss, spec.grad_reduce, spec.bias, spec.l2)
         if spec.optimizer == "sgd":
             for a, ga in zip(p, g):
                 a -= lr * ga
@@ -311,7 +315,8 @@ def _local_fn(bc, n_groups: int, record_loss: bool):
                 for epoch in range(spec.epochs):
                     if tr.any():
                         if spec.batch_size is None:
-                            grads = gradients(params, X[tr], y[tr], spec.loss, "mean", spec.bias)
+                            grads = gradients(params, X[tr], y[tr], spec.loss, "mean", spec.bias,
+                                              spec.l2)
                             lr = step_size(spec, epoch)
                             params = [w - lr * ga for w, ga in zip(params, grads)]
                         else:
@@ -438,6 +443,9 @@ def _combine(specs, weights, history, parts, p, todo) -> None:
         if train_now and vec is not None and n > 0:
             if spec.batch_size is None:
                 g = _unflat(vec / n, weights[mid])
+                if spec.l2:
+                    g = [ga + spec.l2 * w if i % 2 == 0 else ga
+                         for i, (ga, w) in enumerate(zip(g, weights[mid]))]
                 weights[mid] = [w - step_size(spec, p) * ga for w, ga in zip(weights[mid], g)]
             else:
                 weights[mid] = _unflat(vec / n, weights[mid])
