@@ -217,7 +217,7 @@ def pairwise_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _choose_k(scores: DataFrame, score_col: str) -> DataFrame:
+def choose_k(scores: DataFrame, score_col: str) -> DataFrame:
     """Per outer fold: the k of highest mean inner score, the smaller k on ties."""
     inner = scores.where(F.col("vfold") != TEST_CONTEXT).groupBy("outer", "k").agg(
         F.avg(score_col).alias("mean_score")
@@ -228,7 +228,7 @@ def _choose_k(scores: DataFrame, score_col: str) -> DataFrame:
     return inner.join(chosen, "outer")
 
 
-def _knn_grid_classify(rows: DataFrame, rule: str, k_inner: int, scaled: bool,
+def knn_grid_scores(rows: DataFrame, rule: str, k_inner: int, scaled: bool,
                        vote) -> DataFrame:
     q, t = search_contexts(rows, rule, k_inner)
     ctx = ["outer", "vfold"]
@@ -255,8 +255,8 @@ def knn_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     smaller k), then the chosen k refitted on the training part and scored on the fold.
     One neighbour search at k = 20 serves all k, folds and the refit."""
     rows = outer_folds(valid_digits(spark, data_dir))
-    acc = _knn_grid_classify(rows, "hash", 5, scaled=False, vote=vote_nearest_tie).persist()
-    choice = _choose_k(acc, "acc")
+    acc = knn_grid_scores(rows, "hash", 5, scaled=False, vote=vote_nearest_tie).persist()
+    choice = choose_k(acc, "acc")
     test = acc.where(F.col("vfold") == TEST_CONTEXT).select("outer", "k", F.col("acc").alias("test"))
     return choice.join(test, ["outer", "k"], "left").select(
         F.col("outer").cast("int").alias("fold_id"), F.col("k").cast("int"),
@@ -270,8 +270,8 @@ def knn_grid_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """k in 1..20 chosen by stratified 5-fold accuracy on scaled mail features (scaling fitted
     on each inner training set, ties to the smaller label), then scored on each outer fold."""
     rows = outer_folds(valid_mail(spark, data_dir))
-    acc = _knn_grid_classify(rows, "stratified", 5, scaled=True, vote=vote_smallest_tie).persist()
-    choice = _choose_k(acc, "acc").select("outer", "chosen_k").distinct()
+    acc = knn_grid_scores(rows, "stratified", 5, scaled=True, vote=vote_smallest_tie).persist()
+    choice = choose_k(acc, "acc").select("outer", "chosen_k").distinct()
     test = acc.where(F.col("vfold") == TEST_CONTEXT)
     return choice.join(test, (test.outer == choice.outer) & (test.k == choice.chosen_k)).select(
         choice.outer.cast("int").alias("fold_id"), F.col("chosen_k").cast("int"),
@@ -283,6 +283,12 @@ def knn_grid_regress(spark: SparkSession, data_dir: str) -> DataFrame:
     """k in 1..20 chosen by mean R squared on 3 contiguous inner folds (scaling fitted on each
     inner training set), then the test mean squared error of each outer fold."""
     rows = outer_folds(valid_airfoil(spark, data_dir).withColumnRenamed("target", "label"))
+    return knn_regress_search(rows)
+
+
+def knn_regress_search(rows: DataFrame) -> DataFrame:
+    """Tuned kNN regression over outer folds of ``rows`` (row_id, features, label, fold_id):
+    one row per outer fold with the chosen k and the test mean squared error."""
     q, t = search_contexts(rows, "contiguous", 3)
     ctx = ["outer", "vfold"]
     stats = array_stats(t, ctx, population=True)
@@ -301,7 +307,7 @@ def knn_grid_regress(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.var_pop("truth") * F.count(F.lit(1))).alias("sst"),
         F.avg(F.pow(F.col("prediction") - F.col("truth"), 2)).alias("mse"),
     ).withColumn("r2", F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst"))).persist()
-    choice = _choose_k(fit, "r2").select("outer", "chosen_k").distinct()
+    choice = choose_k(fit, "r2").select("outer", "chosen_k").distinct()
     test = fit.where(F.col("vfold") == TEST_CONTEXT)
     return choice.join(test, (test.outer == choice.outer) & (test.k == choice.chosen_k)).select(
         choice.outer.cast("int").alias("fold_id"), F.col("chosen_k").cast("int"),
