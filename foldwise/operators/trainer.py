@@ -374,16 +374,17 @@ def prepare_rows(rows: DataFrame, n_models: int, shard_rows: int = SHARD_ROWS,
 
 
 def train(rows: DataFrame, specs: list[ModelSpec], shard_rows: int = SHARD_ROWS,
-          record_loss: bool = True) -> TrainResult:
+          record_loss: bool = True, local_epochs: bool = True) -> TrainResult:
     """Train every model in ``specs`` on ``rows`` (row_id, features, target, copy_id, hold,
-    inner), one Spark job per epoch for all of them."""
+    inner), one Spark job per epoch for all of them. When the rows form a single shard and
+    ``local_epochs`` is on, each model group runs all its epochs in one task instead."""
     spark = rows.sparkSession
     sc = spark.sparkContext
     prepared, n_groups, n_shards = prepare_rows(rows, len(specs), shard_rows)
     weights = {s.model_id: init_params(s) for s in specs}
     history: list[tuple[int, int, str, float]] = []
     max_epochs = max(s.epochs for s in specs)
-    if n_shards == 1:
+    if n_shards == 1 and local_epochs:
         try:
             bc = sc.broadcast(pickle.dumps({"specs": specs, "weights": weights}))
             out = prepared.mapInPandas(_local_fn(bc, n_groups, record_loss), LOCAL_SCHEMA).collect()
