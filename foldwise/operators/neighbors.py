@@ -85,21 +85,35 @@ def knn_join(
                        F.col("features").alias("_qf"))
     t = train.select(*[F.col(c).alias(c) for c in ctx], F.col("train_id").alias("train_id"),
                      F.col("features").alias("_tf"), F.col("label").alias("label"))
-    # Block counts follow from the largest context on each side: a small aggregate.
-    sizes = (
-        q.groupBy(*ctx).count().agg(F.max("count").alias("nq")).crossJoin(
-            t.groupBy(*ctx).count().agg(F.max("count").alias("nt"))
+    # Block counts are set per context from its own row counts, so one large context (a hot
+    # fold or list) gets many blocks without multiplying the rows of every other context.
+    # The count table has one row per context, so it is broadcast.
+    blocks = (
+        q.groupBy(*ctx).agg(F.count(F.lit(1)).alias("_nq"))
+        .join(t.groupBy(*ctx).agg(F.count(F.lit(1)).alias("_nt")), ctx, "inner")
+        .select(
+            *ctx,
+            F.greatest(F.lit(1), F.ceil(F.col("_nq") / F.lit(block_rows))).cast("int").alias("_bq"),
+            F.greatest(F.lit(1), F.ceil(F.col("_nt") / F.lit(block_rows))).cast("int").alias("_bt"),
         )
-    ).first()
-    nq, nt = (sizes["nq"] or 0), (sizes["nt"] or 0)
-    bq = max(1, math.ceil(nq / block_rows))
-    bt = max(1, math.ceil(nt / block_rows))
+    )
+    blocks = F.broadcast(blocks)
+
+    def with_blocks(side: DataFrame) -> DataFrame:
+        return side.join(blocks, ctx, "inner") if ctx else side.crossJoin(blocks)
+
     # Block keys must have one type on both sides, or equal keys hash to different tasks.
-    qb = q.withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.lit(bq)).cast("int")).withColumn(
-        "_tb", F.explode(F.sequence(F.lit(0), F.lit(bt - 1)))
+    qb = (
+        with_blocks(q)
+        .withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.col("_bq")).cast("int"))
+        .withColumn("_tb", F.explode(F.sequence(F.lit(0), F.col("_bt") - 1)))
+        .drop("_bq", "_bt")
     )
-    tb = t.withColumn("_tb", F.pmod(F.xxhash64("train_id"), F.lit(bt)).cast("int")).withColumn(
-        "_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))
+    tb = (
+        with_blocks(t)
+        .withColumn("_tb", F.pmod(F.xxhash64("train_id"), F.col("_bt")).cast("int"))
+        .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_bq") - 1)))
+        .drop("_bq", "_bt")
     )
     label_field = t.schema["label"]
     ctx_fields = [q.schema[c] for c in ctx]

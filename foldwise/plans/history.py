@@ -115,7 +115,7 @@ CLEAN_HISTORY_SQL = """
 WITH norm AS (
   SELECT entry_id, run_id, study_id, data_set, fold_id, validation_fold, candidate_id,
          lower(trim(set_name)) AS set_name, epoch, loss, logged_at
-  FROM training_log WHERE loss IS NOT NULL AND NOT isnan(loss)
+  FROM training_log WHERE loss IS NOT NULL AND NOT lower(CAST(loss AS VARCHAR)) LIKE '%nan'
 ), clean AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY run_id, set_name, epoch

@@ -209,7 +209,7 @@ INGEST_TRAINING_LOG_SQL = """
 WITH norm AS (
   SELECT entry_id, run_id, study_id, data_set, fold_id, validation_fold, candidate_id,
          lower(trim(set_name)) AS set_name, epoch, loss, logged_at
-  FROM training_log WHERE loss IS NOT NULL AND NOT isnan(loss)
+  FROM training_log WHERE loss IS NOT NULL AND NOT lower(CAST(loss AS VARCHAR)) LIKE '%nan'
 )
 SELECT CAST(entry_id AS BIGINT) AS entry_id, CAST(run_id AS BIGINT) AS run_id,
        CAST(study_id AS BIGINT) AS study_id, data_set, CAST(fold_id AS INTEGER) AS fold_id,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.operators.approx_neighbors import approx_knn_join
 from foldwise.operators.crossval import (
     TEST_CONTEXT,
     label_counts_by_context,
@@ -197,6 +198,33 @@ def nearest_training_images(spark: SparkSession, data_dir: str, k: int = NEIGHBO
     )
 
 
+def _handwriting_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Test images as queries and labelled training images as the searched set."""
+    imgs = _handwriting_images(spark, data_dir)
+    q = imgs.where(F.col("split") == "test").select(F.col("row_id").alias("query_id"), "features")
+    t = imgs.where((F.col("split") == "train") & F.col("label").isNotNull()).select(
+        F.col("row_id").alias("train_id"), "features", F.col("label").cast("int").alias("label")
+    )
+    return q, t
+
+
+def approx_knn_classify(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, n_probe: int = 8, seed: int = 0
+) -> DataFrame:
+    """Classify test images by a majority vote of k approximate nearest training images
+    (ties to the smallest label). The search probes the ``n_probe`` nearest of about sqrt(n)
+    k-means lists instead of comparing every pair, so its cost grows far slower than exact
+    search; distances of the returned neighbours are exact."""
+    q, t = _handwriting_split(spark, data_dir)
+    n = approx_knn_join(q, t, k, n_probe=n_probe, seed=seed)
+    # Vote and neighbour count come from one tally, so the search runs once.
+    tally = n.groupBy("query_id", "label").agg(F.count(F.lit(1)).alias("votes"))
+    return tally.groupBy("query_id").agg(
+        F.sum("votes").cast("int").alias("n_neighbours"),
+        F.min_by("label", F.struct(-F.col("votes"), F.col("label"))).cast("int").alias("prediction"),
+    ).select(F.col("query_id").cast("long").alias("image_id"), "n_neighbours", "prediction")
+
+
 def pairwise_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Euclidean distance from every unlabelled digit scan to every labelled one.
 

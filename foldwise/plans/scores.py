@@ -12,12 +12,14 @@ from foldwise.session import data_tag, work_path
 from foldwise.sources.sinks import write_partitioned
 from foldwise.sources.tables import FOLD_SCORES, MAIL, read_table
 
-_KEY = [
-    F.col("study_id").cast("long"),
-    F.col("data_set"),
-    F.col("fold_id").cast("int"),
-    F.col("algorithm"),
-]
+def _key() -> list:
+    """Group key of every per-fold result, with fixed types."""
+    return [
+        F.col("study_id").cast("long"),
+        F.col("data_set"),
+        F.col("fold_id").cast("int"),
+        F.col("algorithm"),
+    ]
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,36 +29,36 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of correct held-out predictions per study, data set, fold and algorithm."""
     return M.accuracy(_clean(spark, data_dir)).select(
-        *_KEY, F.col("n_rows").cast("long"), F.col("accuracy").cast("double")
+        *_key(), F.col("n_rows").cast("long"), F.col("accuracy").cast("double")
     )
 
 
 def square_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared error of held-out regression predictions per group."""
     return M.square_loss(_clean(spark, data_dir)).select(
-        *_KEY, F.col("n_rows").cast("long"), F.col("mse").cast("double")
+        *_key(), F.col("n_rows").cast("long"), F.col("mse").cast("double")
     )
 
 
 def r2_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficient of determination of held-out regression predictions per group."""
-    return M.r2_score(_clean(spark, data_dir)).select(*_KEY, F.col("r2").cast("double"))
+    return M.r2_score(_clean(spark, data_dir)).select(*_key(), F.col("r2").cast("double"))
 
 
 def logistic_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean logistic loss of binary scores, finite for any finite score."""
-    return M.binary_logistic_loss(_clean(spark, data_dir)).select(*_KEY, "loss")
+    return M.binary_logistic_loss(_clean(spark, data_dir)).select(*_key(), "loss")
 
 
 def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean multiclass cross-entropy of ten-class scores."""
-    return M.multiclass_cross_entropy(_clean(spark, data_dir)).select(*_KEY, "loss")
+    return M.multiclass_cross_entropy(_clean(spark, data_dir)).select(*_key(), "loss")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of true versus predicted class per multiclass study, fold and algorithm."""
     return M.confusion(_clean(spark, data_dir)).select(
-        *_KEY, "true_label", "predicted_label", F.col("n_rows").cast("long")
+        *_key(), "true_label", "predicted_label", F.col("n_rows").cast("long")
     )
 
 
@@ -86,7 +88,7 @@ def baseline_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     others = per_fold.where(F.col("algorithm") != "featureless")
     joined = others.join(base, ["study_id", "data_set", "fold_id", "metric"])
     return joined.select(
-        *_KEY,
+        *_key(),
         F.when(F.col("metric") == "accuracy", F.col("value") - F.col("base"))
         .otherwise(F.col("base") - F.col("value"))
         .alias("gap"),
@@ -130,10 +132,10 @@ def result_rows(scores: DataFrame) -> DataFrame:
     classification, mean squared error (named test_square_loss) for regression."""
     clean = M.clean_scores(scores)
     acc = M.accuracy(clean).select(
-        *_KEY, F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value"), "n_rows"
+        *_key(), F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value"), "n_rows"
     )
     mse = M.square_loss(clean).select(
-        *_KEY, F.lit("test_square_loss").alias("metric"), F.col("mse").alias("value"), "n_rows"
+        *_key(), F.lit("test_square_loss").alias("metric"), F.col("mse").alias("value"), "n_rows"
     )
     return acc.unionByName(mse).withColumn("n_rows", F.col("n_rows").cast("long"))
 
@@ -226,14 +228,14 @@ GROUP BY ALL
 
 THRESHOLD_PREDICT_SQL = """
 SELECT CAST(score_id AS BIGINT) AS score_id,
-       CAST(CASE WHEN isnan(scores[1]) THEN NULL WHEN scores[1] > 0 THEN 1 ELSE 0 END AS INTEGER)
+       CAST(CASE WHEN lower(CAST(scores[1] AS VARCHAR)) LIKE '%nan' THEN NULL WHEN scores[1] > 0 THEN 1 ELSE 0 END AS INTEGER)
          AS prediction
 FROM fold_scores WHERE task = 'binary'
 """
 
 ARGMAX_PREDICT_SQL = """
 SELECT CAST(score_id AS BIGINT) AS score_id,
-       CAST(CASE WHEN len(list_filter(scores, lambda x: x IS NULL OR isnan(x))) > 0 THEN NULL
+       CAST(CASE WHEN len(list_filter(scores, lambda x: x IS NULL OR lower(CAST(x AS VARCHAR)) LIKE '%nan')) > 0 THEN NULL
                  ELSE list_position(scores, list_max(scores)) - 1 END AS INTEGER) AS prediction
 FROM fold_scores WHERE task = 'multiclass'
 """

@@ -169,7 +169,7 @@ WITH v AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY run_id, epoch ORDER BY logged_at DESC, entry_id DESC) AS rn
     FROM training_log
-    WHERE lower(trim(set_name)) = 'validation' AND loss IS NOT NULL AND NOT isnan(loss))
+    WHERE lower(trim(set_name)) = 'validation' AND loss IS NOT NULL AND NOT lower(CAST(loss AS VARCHAR)) LIKE '%nan')
   WHERE rn = 1
 )
 SELECT CAST(run_id AS BIGINT) AS run_id, CAST(any_value(study_id) AS BIGINT) AS study_id,
