@@ -41,6 +41,8 @@ from pyspark.sql import functions as F
 
 SHARD_ROWS = 50_000
 REFIT = -1
+# Largest number of per-shard results of one model that the driver receives in an epoch.
+TREE_FAN_IN = 64
 
 
 @dataclass
@@ -270,14 +272,45 @@ def _partition_fn(bc, n_groups: int):
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True)
-        for _, g in pdf.groupby(["_shard", "_group"], sort=True):
+        for (shard, _), g in pdf.groupby(["_shard", "_group"], sort=True):
             out = per_group(g)
             if not out.empty:
+                out["_shard"] = int(shard)
                 yield out
 
     return run
 
 
+def _sum_parts(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Sum the results of several shards of one model into one row."""
+    vecs = [np.frombuffer(v, dtype=np.float64) for v in pdf["vec"] if v is not None]
+    total = None
+    if vecs:
+        total = vecs[0].copy()
+        for v in vecs[1:]:
+            total += v
+    row = {c: [float(pdf[c].sum())] for c in ("n_train", "loss_a", "n_a", "loss_b", "n_b")}
+    row["model_id"] = [int(pdf["model_id"].iloc[0])]
+    row["vec"] = [None if total is None else total.tobytes()]
+    row["_shard"] = [int(pdf["_shard"].iloc[0])]
+    return pd.DataFrame(row)[["model_id", "n_train", "vec", "loss_a", "n_a", "loss_b", "n_b", "_shard"]]
+
+
+def reduce_parts(parts: DataFrame, n_shards: int, fan_in: int = TREE_FAN_IN) -> DataFrame:
+    """Sum per-shard results per model inside Spark, ``fan_in`` shards at a time, until at
+    most ``fan_in`` rows per model remain. The driver then receives a number of vectors
+    bounded by the model count, however many shards the data needs."""
+    width = n_shards
+    while width > fan_in:
+        width = math.ceil(width / fan_in)
+        parts = (
+            parts.withColumn("_shard", (F.col("_shard") / F.lit(fan_in)).cast("int"))
+            .groupBy("model_id", "_shard")
+            .applyInPandas(_sum_parts, PASS_SCHEMA)
+        )
+    return parts
+
+
 def _set_losses(spec, params, X, y, tr, ev):
     out = []
     for mask, name in zip((tr, ev), set_names(spec)):
@@ -336,7 +369,8 @@ LOCAL_SCHEMA = "model_id long, vec binary, history binary"
 
 
 PASS_SCHEMA = (
-    "model_id long, n_train double, vec binary, loss_a double, n_a double, loss_b double, n_b double"
+    "model_id long, n_train double, vec binary, loss_a double, n_a double, loss_b double, n_b double,"
+    " _shard int"
 )
 
 
@@ -411,7 +445,9 @@ def train(rows: DataFrame, specs: list[ModelSpec], shard_rows: int = SHARD_ROWS,
                  "weights": {m: weights[m] for m in todo}, "todo": todo}
             )
             bc = sc.broadcast(payload)
-            parts = prepared.mapInPandas(_partition_fn(bc, n_groups), PASS_SCHEMA).collect()
+            parts = reduce_parts(
+                prepared.mapInPandas(_partition_fn(bc, n_groups), PASS_SCHEMA), n_shards, TREE_FAN_IN
+            ).collect()
             bc.unpersist()
             _combine(specs, weights, history, parts, p, todo)
     finally:

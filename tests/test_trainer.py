@@ -103,3 +103,20 @@ def test_deep_model_learns_xor_on_several_shards(spark):
     res = train(rows, [spec], shard_rows=150)
     test_losses = [v for _, e, s, v in res.history if s == "test"]
     assert test_losses[-1] < 0.45 < test_losses[0]
+
+
+def test_shard_results_summed_in_spark_equal_driver_sums(spark, monkeypatch):
+    from foldwise.operators import trainer
+
+    rows = _random_problem(spark)
+    specs = [ModelSpec(m, [4, 3, 1], "logistic", 5, 0.2, None, outer=0, vfold=v, seed=9)
+             for m, v in enumerate([0, REFIT])]
+    direct = train(rows, specs, shard_rows=13)
+    # Five shards summed two at a time: two levels of reduction before the driver.
+    monkeypatch.setattr(trainer, "TREE_FAN_IN", 2)
+    reduced = train(rows, specs, shard_rows=13)
+    for m in (0, 1):
+        for a, b in zip(direct.weights[m], reduced.weights[m]):
+            assert np.allclose(a, b, atol=1e-12)
+    for x, y in zip(sorted(direct.history), sorted(reduced.history)):
+        assert x[:3] == y[:3] and x[3] == pytest.approx(y[3], abs=1e-12)
