@@ -294,6 +294,23 @@ def knn_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_param_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outer fold of the digit scans, the neighbour count k in 1..20 with the highest
+    unweighted mean of its inner-fold accuracies (the smaller k on ties), with that mean."""
+    rows = outer_folds(valid_digits(spark, data_dir))
+    acc = knn_grid_scores(rows, "hash", 5, scaled=False, vote=vote_nearest_tie)
+    inner = acc.where(F.col("vfold") != TEST_CONTEXT).groupBy("outer", "k").agg(
+        F.avg("acc").alias("mean_score")
+    )
+    best = inner.groupBy("outer").agg(
+        F.min_by(F.struct("k", "mean_score"), F.struct(-F.col("mean_score"), F.col("k"))).alias("b")
+    )
+    return best.select(
+        F.col("outer").cast("int").alias("fold_id"), F.col("b.k").cast("int").alias("param_value"),
+        F.col("b.mean_score").cast("double").alias("mean_accuracy"),
+    )
+
+
 def knn_grid_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """k in 1..20 chosen by stratified 5-fold accuracy on scaled mail features (scaling fitted
     on each inner training set, ties to the smaller label), then scored on each outer fold."""

@@ -216,6 +216,29 @@ def image_to_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stack_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One long pixel table of every well-formed handwriting image, tagged with observation
+    and label: one ``posexplode`` over the whole table, intensities scaled to [0, 1]."""
+    side = 28
+    d = read_table(spark, data_dir, HANDWRITING).where(F.size("pixels") == side * side)
+    e = d.select("image_id", "label", F.posexplode("pixels").alias("pos", "intensity"))
+    return e.select(
+        F.col("image_id").cast("long").alias("observation"), F.col("label").cast("int"),
+        *_pixel_grid(side=side), (F.col("intensity").cast("double") / F.lit(255.0)).alias("intensity"),
+    )
+
+
+def image_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled handwriting images as flat feature rows scaled to [0, 1], with their split;
+    images of the wrong length or with a missing pixel are left out."""
+    d = read_table(spark, data_dir, HANDWRITING)
+    px = F.col("pixels")
+    return d.where((F.size(px) == D.HANDWRITING_PIXELS) & ~F.exists(px, lambda v: v.isNull())).select(
+        F.col("image_id").cast("long").alias("row_id"), F.col("label").cast("int"), "split",
+        F.transform(px, lambda v: v.cast("double") / F.lit(255.0)).alias("features"),
+    )
+
+
 def pixel_mean_image(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean intensity per digit label and pixel position over the valid scans."""
     rows = D.valid_digits(spark, data_dir)
@@ -380,6 +403,20 @@ SELECT CAST(scan_id AS BIGINT) AS scan_id, CAST(label AS INTEGER) AS label,
 FROM (SELECT *, generate_subscripts(pixels, 1) AS i FROM digit_scans WHERE len(pixels) = 256)
 """
 
+STACK_IMAGES_SQL = """
+SELECT CAST(image_id AS BIGINT) AS observation, CAST(label AS INTEGER) AS label,
+       CAST(27 - (i - 1) // 28 AS INTEGER) AS "row", CAST((i - 1) % 28 AS INTEGER) AS "column",
+       CAST(pixels[i] AS DOUBLE) / 255.0 AS intensity
+FROM (SELECT *, generate_subscripts(pixels, 1) AS i FROM handwriting WHERE len(pixels) = 784)
+"""
+
+IMAGE_FEATURES_SQL = """
+SELECT CAST(image_id AS BIGINT) AS row_id, CAST(label AS INTEGER) AS label, split,
+       list_transform(pixels, lambda p: CAST(p AS DOUBLE) / 255.0) AS features
+FROM handwriting
+WHERE len(pixels) = 784 AND len(list_filter(pixels, lambda p: p IS NULL)) = 0
+"""
+
 PIXEL_MEAN_IMAGE_SQL = """
 WITH v AS (
   SELECT * FROM digit_scans

@@ -140,6 +140,14 @@ def result_rows(scores: DataFrame) -> DataFrame:
     return acc.unionByName(mse).withColumn("n_rows", F.col("n_rows").cast("long"))
 
 
+def union_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every per-fold metric in one table: accuracy rows for classification and
+    test_square_loss rows for regression, tagged with study, data set, fold and algorithm."""
+    return result_rows(read_table(spark, data_dir, FOLD_SCORES)).select(
+        *_key(), "metric", F.col("value").cast("double"), "n_rows"
+    )
+
+
 def write_results(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Store the result rows as a table partitioned by data set and read it back.
 
@@ -239,3 +247,11 @@ SELECT CAST(score_id AS BIGINT) AS score_id,
                  ELSE list_position(scores, list_max(scores)) - 1 END AS INTEGER) AS prediction
 FROM fold_scores WHERE task = 'multiclass'
 """
+
+UNION_RESULTS_SQL = f"""
+SELECT study_id, data_set, fold_id, algorithm, 'accuracy' AS metric, accuracy AS value, n_rows
+FROM ({ACCURACY_SQL})
+UNION ALL
+SELECT study_id, data_set, fold_id, algorithm, 'test_square_loss' AS metric, mse AS value, n_rows
+FROM ({SQUARE_LOSS_SQL})
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from foldwise.operators.neighbors import knn_join, pair_distances, vote_nearest_tie, vote_smallest_tie
+from foldwise.plans import neighbors
 
 
 def _frames(spark, rng, n_q=23, n_t=41, p=3):
@@ -59,3 +60,36 @@ def test_pair_distances_cover_every_pair(spark):
     for r in got:
         d = np.sqrt(((X[r["train_id"] - 1000] - Q[r["query_id"]]) ** 2).sum())
         assert abs(r["distance"] - d) < 1e-12
+
+
+def test_best_param_by_score_is_the_chosen_k_of_the_search(spark, small_dir):
+    chosen = {
+        (r["fold_id"], r["k"], round(r["mean_validation_accuracy"], 12))
+        for r in neighbors.knn_cv(spark, small_dir).where("chosen").collect()
+    }
+    best = {
+        (r["fold_id"], r["param_value"], round(r["mean_accuracy"], 12))
+        for r in neighbors.best_param_by_score(spark, small_dir).collect()
+    }
+    assert best == chosen and len(best) == 3
+
+
+def test_knn_join_with_one_hot_context_matches_brute_force(spark):
+    # Context 0 holds most rows and gets many blocks; context 1 is tiny and gets one.
+    rng = np.random.default_rng(8)
+    sizes = {0: (40, 90), 1: (3, 4)}
+    q_rows, t_rows, ref = [], [], {}
+    for c, (n_q, n_t) in sizes.items():
+        Q = rng.integers(0, 4, (n_q, 3)).astype(float)
+        X = rng.integers(0, 4, (n_t, 3)).astype(float)
+        q_rows += [(c, c * 10_000 + i, Q[i].tolist()) for i in range(n_q)]
+        t_rows += [(c, c * 10_000 + 1000 + j, X[j].tolist(), j % 3) for j in range(n_t)]
+        for i, exp in _brute(Q, X, 5).items():
+            ref[c * 10_000 + i] = [c * 10_000 + tid for tid, _ in exp]
+    q = spark.createDataFrame(q_rows, "ctx int, query_id long, features array<double>")
+    t = spark.createDataFrame(t_rows, "ctx int, train_id long, features array<double>, label int")
+    got = knn_join(q, t, 5, ["ctx"], block_rows=8).collect()
+    by_q = {}
+    for r in got:
+        by_q.setdefault(r["query_id"], []).append((r["rank"], r["train_id"]))
+    assert {k: [tid for _, tid in sorted(v)] for k, v in by_q.items()} == ref
