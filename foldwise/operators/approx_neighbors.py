@@ -30,7 +30,11 @@ MAX_LISTS = 4096
 # The list centres travel with every task that assigns queries to lists; refuse sizes that
 # would not fit comfortably in a task's memory.
 CENTRE_BYTES_LIMIT = 256 << 20
-KMEANS_ITERATIONS = 20
+KMEANS_ITERATIONS = 10
+# The list centres are fitted on at most this many training rows per list. Every training
+# row is still assigned to a list and searched; the sample only bounds the k-means cost,
+# which would otherwise grow with the table.
+FIT_ROWS_PER_LIST = 256
 
 
 def default_lists(n_train: int) -> int:
@@ -71,9 +75,13 @@ def approx_knn_join(
     are exact, only the candidate set is approximate. Ties go to the smaller training id.
     """
     t = train.select("train_id", "features", "label")
+    n_train = t.count()
     if n_lists is None:
-        n_lists = default_lists(t.count())
-    vec = t.select("train_id", array_to_vector("features").alias("_v"))
+        n_lists = default_lists(n_train)
+    fit_rows = t
+    if n_train > FIT_ROWS_PER_LIST * n_lists:
+        fit_rows = t.sample(fraction=FIT_ROWS_PER_LIST * n_lists / n_train, seed=seed)
+    vec = fit_rows.select("train_id", array_to_vector("features").alias("_v"))
     model = KMeans(
         k=n_lists, seed=seed, maxIter=KMEANS_ITERATIONS, featuresCol="_v", predictionCol="_list"
     ).fit(vec)
