@@ -9,15 +9,17 @@ their bucket. The result equals the global rank, and every window partition stay
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import col_of, fold_hash
 
 HASH_PREFIX = 4  # hex digits of the hash used as bucket key: 65,536 buckets
-ID_BUCKETS = 4096  # equal-width id ranges for id-ordered ranks
+ID_BUCKETS = 4096  # id-quantile buckets for id-ordered ranks
 
 
 def bucketed_rank(
@@ -72,19 +74,22 @@ def id_rank(
     size_col: str | None = None,
     n_buckets: int = ID_BUCKETS,
 ) -> DataFrame:
-    """Rank rows by id within ``partition_cols``, bucketing ids into equal-width ranges.
+    """Rank rows by id within ``partition_cols``, bucketing ids by approximate quantiles.
 
-    The range comes from a one-row aggregate joined lazily, so no action runs here.
+    Quantile boundaries give buckets of about n / ``n_buckets`` rows however the ids are
+    spread (equal-width ranges would put a dense run of ids into one task). The boundaries
+    come from one sketch pass (``approxQuantile``); a bucket is monotone in the id, which is
+    all the rank needs, so approximate boundaries never change the result.
     """
-    bounds = df.agg(F.min(id_col).alias("_lo"), F.max(id_col).alias("_hi"))
-    width = F.greatest(
-        F.lit(1).cast("decimal(38,0)"),
-        F.ceil((F.col("_hi").cast("decimal(38,0)") - F.col("_lo") + 1) / F.lit(n_buckets)),
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    splits = sorted(set(df.approxQuantile(id_col, probs, 1.0 / (4 * n_buckets)))) if probs else []
+    bucketizer = Bucketizer(
+        splits=[-math.inf, *[float(v) for v in splits], math.inf],
+        inputCol="_id_double", outputCol="_id_bucket", handleInvalid="keep",
     )
-    d = df.crossJoin(F.broadcast(bounds))
-    bucket = F.floor((F.col(id_col).cast("decimal(38,0)") - F.col("_lo")) / width).cast("long")
-    out = bucketed_rank(d, [id_col], bucket, partition_cols, rank_col, size_col)
-    return out.drop("_lo", "_hi")
+    d = bucketizer.transform(df.withColumn("_id_double", F.col(id_col).cast("double")))
+    out = bucketed_rank(d, [id_col], F.col("_id_bucket"), partition_cols, rank_col, size_col)
+    return out.drop("_id_double", "_id_bucket")
 
 
 def contiguous_cut(rank: Column, n: Column, k: int) -> Column:

@@ -86,3 +86,22 @@ def test_expand_splits_tags_each_row_test_once(spark):
         F.sum((F.col("set_name") == "test").cast("int")).alias("t"), F.count("*").alias("n")
     ).collect()
     assert all(r["t"] == 1 and r["n"] == 3 for r in out)
+
+
+def test_id_rank_with_a_dense_run_of_ids(spark):
+    # A third of the ids sit in one narrow run; the rest are spread over a wide range.
+    rng = random.Random(11)
+    dense = list(range(5_000_000, 5_000_000 + 200))
+    spread = rng.sample(range(1, 10**12), 400)
+    ids = dense + spread
+    df = _ids_frame(spark, ids)
+    ranked = FO.id_rank(df, "row_id", n_buckets=16).collect()
+    assert sorted((r["_rank"], r["row_id"]) for r in ranked) == list(enumerate(sorted(ids), start=1))
+    # The quantile buckets split the run: no bucket holds much more than its share.
+    probs = [i / 16 for i in range(1, 16)]
+    splits = sorted(set(df.approxQuantile("row_id", probs, 1.0 / 64)))
+    counts = {}
+    for i in ids:
+        b = sum(1 for s in splits if i >= s)
+        counts[b] = counts.get(b, 0) + 1
+    assert max(counts.values()) <= 2 * len(ids) / 16
