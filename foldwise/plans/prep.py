@@ -443,3 +443,56 @@ SELECT CAST(fold_id AS INTEGER) AS fold_id, CAST(label AS INTEGER) AS label,
        (n_rows / sum(n_rows) OVER (PARTITION BY fold_id))::DOUBLE AS share
 FROM c
 """
+
+# The mail feature columns in table order: 48 word shares, 6 character shares and three
+# capital-run lengths. The statements below take the same columns as the jobs do.
+_MAIL_FEATURES = (
+    [f"w{i:02d}" for i in range(1, 49)] + [f"c{i}" for i in range(1, 7)]
+    + ["cap_run_avg", "cap_run_max", "cap_run_total"]
+)
+_MAIL_LONG = f"""
+WITH long AS (
+  SELECT mail_id,
+         unnest(range(1, {len(_MAIL_FEATURES) + 1})) AS position,
+         unnest([{", ".join(repr(c) for c in _MAIL_FEATURES)}]) AS column_name,
+         unnest([{", ".join(f"CAST({c} AS DOUBLE)" for c in _MAIL_FEATURES)}]) AS x
+  FROM mail_messages
+), stats AS (
+  SELECT position, column_name, count(x) AS n, count(*) - count(x) AS missing,
+         avg(x) AS mean, stddev_samp(x) AS sd
+  FROM long GROUP BY position, column_name
+)
+"""
+
+FEATURE_STATS_SQL = _MAIL_LONG + """
+SELECT CAST(position AS INTEGER) AS position, column_name, CAST(n AS BIGINT) AS n,
+       mean::DOUBLE AS mean, CASE WHEN n >= 2 THEN sd END::DOUBLE AS sd
+FROM stats
+"""
+
+DROP_NULL_COLUMNS_SQL = _MAIL_LONG + """
+SELECT CAST(position AS INTEGER) AS position, column_name,
+       (missing = 0 AND n >= 2 AND sd IS NOT NULL AND sd <> 0) AS kept
+FROM stats
+"""
+
+ZSCORE_FEATURES_SQL = _MAIL_LONG + """
+SELECT CAST(l.mail_id AS BIGINT) AS mail_id, CAST(l.position AS INTEGER) AS position,
+       CASE WHEN s.n >= 2 AND s.sd <> 0 THEN (l.x - s.mean) / s.sd END::DOUBLE AS z
+FROM long l JOIN stats s USING (position)
+"""
+
+SPLIT_FEATURES_LABEL_SQL = f"""
+SELECT CAST(mail_id AS BIGINT) AS row_id,
+       [{", ".join(f"CAST({c} AS DOUBLE)" for c in _MAIL_FEATURES)}] AS features,
+       CAST(is_spam AS INTEGER) AS label
+FROM mail_messages
+"""
+
+DUPLICATE_CONTENT_REPORT_SQL = f"""
+SELECT CAST(min(mail_id) AS BIGINT) AS first_mail_id, CAST(count(*) AS BIGINT) AS n_copies,
+       list(CAST(mail_id AS BIGINT) ORDER BY mail_id) AS mail_ids
+FROM mail_messages
+GROUP BY {", ".join(_MAIL_FEATURES)}, is_spam
+HAVING count(*) >= 2
+"""

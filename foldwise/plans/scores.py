@@ -255,3 +255,31 @@ UNION ALL
 SELECT study_id, data_set, fold_id, algorithm, 'test_square_loss' AS metric, mse AS value, n_rows
 FROM ({SQUARE_LOSS_SQL})
 """
+
+_FOLD_METRICS_SQL = f"""
+WITH per_fold AS (
+  SELECT study_id, data_set, fold_id, algorithm, 'accuracy' AS metric, accuracy AS value
+  FROM ({ACCURACY_SQL})
+  UNION ALL
+  SELECT study_id, data_set, fold_id, algorithm, 'mse' AS metric, mse AS value
+  FROM ({SQUARE_LOSS_SQL})
+)
+"""
+
+FOLD_METRIC_SUMMARY_SQL = _FOLD_METRICS_SQL + """
+SELECT CAST(study_id AS BIGINT) AS study_id, data_set, algorithm, metric,
+       CAST(count(*) AS INTEGER) AS n_folds, avg(value)::DOUBLE AS mean,
+       CASE WHEN count(*) > 1 THEN stddev_samp(value) END::DOUBLE AS sd,
+       min(value)::DOUBLE AS min, max(value)::DOUBLE AS max
+FROM per_fold GROUP BY study_id, data_set, algorithm, metric
+"""
+
+BASELINE_GAP_SQL = _FOLD_METRICS_SQL + """
+SELECT CAST(o.study_id AS BIGINT) AS study_id, o.data_set, CAST(o.fold_id AS INTEGER) AS fold_id,
+       o.algorithm,
+       CASE WHEN o.metric = 'accuracy' THEN o.value - b.value ELSE b.value - o.value END::DOUBLE AS gap
+FROM per_fold o
+JOIN per_fold b ON b.algorithm = 'featureless' AND o.study_id = b.study_id
+  AND o.data_set = b.data_set AND o.fold_id = b.fold_id AND o.metric = b.metric
+WHERE o.algorithm <> 'featureless'
+"""
