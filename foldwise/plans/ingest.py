@@ -220,3 +220,16 @@ FROM (SELECT *, row_number() OVER (PARTITION BY run_id, set_name, epoch
                                    ORDER BY logged_at DESC, entry_id DESC) AS rn FROM norm)
 WHERE rn = 1
 """
+
+# Word shares, character shares and capital-run lengths of mail_messages, in table order.
+_MAIL_FEATURES = (
+    [f"w{i:02d}" for i in range(1, 49)] + [f"c{i}" for i in range(1, 7)]
+    + ["cap_run_avg", "cap_run_max", "cap_run_total"]
+)
+
+INGEST_MAIL_FEATURES_SQL = f"""
+SELECT CAST(mail_id AS BIGINT) AS row_id, CAST(is_spam AS INTEGER) AS label,
+       [{", ".join(f"CAST({c} AS DOUBLE)" for c in _MAIL_FEATURES)}] AS features
+FROM mail_messages
+WHERE is_spam IN (0, 1) AND {" AND ".join(f"{c} IS NOT NULL" for c in _MAIL_FEATURES)}
+"""

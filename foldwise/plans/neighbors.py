@@ -474,3 +474,64 @@ SELECT CAST(q.scan_id AS BIGINT) AS query_id, CAST(t.scan_id AS BIGINT) AS train
             lambda p: (p[1] - p[2]) * (p[1] - p[2]))))::DOUBLE AS distance
 FROM d q JOIN d t ON q.label IS NULL AND t.label BETWEEN 0 AND 9
 """
+
+# Five-neighbour search on features standardised per outer fold with the training rows'
+# mean and population sd (sd 0 counts as 1); ``v`` holds row_id, label and feature list x.
+_SCALED_NEIGHBOURS = """
+, f AS (
+  SELECT *, (row_number() OVER (ORDER BY md5('3:' || row_id::VARCHAR), row_id) - 1) % 3 AS fold_id
+  FROM v
+), long AS (
+  SELECT row_id, fold_id, unnest(range(1, len(x) + 1)) AS position, unnest(x) AS v FROM f
+), st AS (
+  SELECT o.ctx, l.position, avg(l.v) AS mean, stddev_pop(l.v) AS sd
+  FROM long l, range(3) o(ctx) WHERE l.fold_id <> o.ctx GROUP BY ALL
+), z AS (
+  SELECT s.ctx, l.row_id,
+         list((l.v - s.mean) / CASE WHEN s.sd = 0 THEN 1 ELSE s.sd END ORDER BY l.position) AS zx
+  FROM long l JOIN st s USING (position) GROUP BY s.ctx, l.row_id
+), nn AS (
+  SELECT * FROM (
+    SELECT q.row_id, q.ctx AS fold_id, t.label,
+           row_number() OVER (PARTITION BY q.row_id
+             ORDER BY sqrt(list_sum(list_transform(list_zip(qz.zx, tz.zx),
+                                   lambda p: (p[1] - p[2]) * (p[1] - p[2])))), t.row_id) AS rk
+    FROM (SELECT row_id, fold_id AS ctx FROM f) q
+    JOIN z qz ON qz.row_id = q.row_id AND qz.ctx = q.ctx
+    JOIN f t ON t.fold_id <> q.ctx
+    JOIN z tz ON tz.row_id = t.row_id AND tz.ctx = q.ctx)
+  WHERE rk <= 5
+)
+"""
+
+KNN_REGRESS_SQL = """
+WITH v AS (
+  SELECT test_id AS row_id, sound_db AS label,
+         [CAST(frequency_hz AS DOUBLE), angle_deg, chord_m, velocity_ms, thickness_m] AS x
+  FROM airfoil_tests
+  WHERE frequency_hz IS NOT NULL AND angle_deg IS NOT NULL AND chord_m IS NOT NULL
+    AND velocity_ms IS NOT NULL AND thickness_m IS NOT NULL AND sound_db IS NOT NULL
+)""" + _SCALED_NEIGHBOURS + """
+SELECT CAST(row_id AS BIGINT) AS row_id, CAST(fold_id AS INTEGER) AS fold_id,
+       avg(label)::DOUBLE AS prediction
+FROM nn GROUP BY row_id, fold_id
+"""
+
+# Word shares, character shares and capital-run lengths of mail_messages, in table order.
+_MAIL_FEATURES = (
+    [f"w{i:02d}" for i in range(1, 49)] + [f"c{i}" for i in range(1, 7)]
+    + ["cap_run_avg", "cap_run_max", "cap_run_total"]
+)
+
+KNN_CLASSIFY_SCALED_SQL = f"""
+WITH v AS (
+  SELECT mail_id AS row_id, is_spam AS label,
+         [{", ".join(f"CAST({c} AS DOUBLE)" for c in _MAIL_FEATURES)}] AS x
+  FROM mail_messages
+  WHERE is_spam IN (0, 1) AND COLUMNS(* EXCLUDE (mail_id, is_spam)) IS NOT NULL
+)""" + _SCALED_NEIGHBOURS + """
+, votes AS (SELECT row_id, fold_id, label, count(*) AS n FROM nn GROUP BY ALL)
+SELECT CAST(row_id AS BIGINT) AS row_id, CAST(fold_id AS INTEGER) AS fold_id,
+       CAST(arg_min(label, (-n, label)) AS INTEGER) AS prediction
+FROM votes GROUP BY row_id, fold_id
+"""

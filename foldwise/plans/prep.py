@@ -496,3 +496,25 @@ FROM mail_messages
 GROUP BY {", ".join(_MAIL_FEATURES)}, is_spam
 HAVING count(*) >= 2
 """
+
+ZSCORE_BY_FOLD_SQL = """
+WITH v AS (
+  SELECT test_id AS row_id,
+         [CAST(frequency_hz AS DOUBLE), angle_deg, chord_m, velocity_ms, thickness_m] AS x
+  FROM airfoil_tests
+  WHERE frequency_hz IS NOT NULL AND angle_deg IS NOT NULL AND chord_m IS NOT NULL
+    AND velocity_ms IS NOT NULL AND thickness_m IS NOT NULL AND sound_db IS NOT NULL
+), f AS (
+  SELECT *, (row_number() OVER (ORDER BY md5('3:' || row_id::VARCHAR), row_id) - 1) % 3 AS fold_id
+  FROM v
+), long AS (
+  SELECT row_id, fold_id, unnest(range(1, 6)) AS position, unnest(x) AS v FROM f
+), st AS (
+  SELECT o.fold_id, l.position, avg(l.v) AS mean, stddev_pop(l.v) AS sd
+  FROM long l, range(3) o(fold_id) WHERE l.fold_id <> o.fold_id GROUP BY ALL
+)
+SELECT CAST(row_id AS BIGINT) AS test_id, CAST(fold_id AS INTEGER) AS fold_id,
+       CAST(position AS INTEGER) AS position,
+       ((v - mean) / CASE WHEN sd = 0 THEN 1 ELSE sd END)::DOUBLE AS z
+FROM long JOIN st USING (fold_id, position)
+"""
