@@ -535,3 +535,53 @@ SELECT CAST(row_id AS BIGINT) AS row_id, CAST(fold_id AS INTEGER) AS fold_id,
        CAST(arg_min(label, (-n, label)) AS INTEGER) AS prediction
 FROM votes GROUP BY row_id, fold_id
 """
+
+# k in 1..20 for digit scans: 5 inner folds per outer training part by md5('<fold>:' || id),
+# the nearest-member tie rule, then the chosen k refitted on the whole training part.
+KNN_CV_SQL = """
+WITH v AS (
+  SELECT scan_id AS row_id, label, CAST(pixels AS DOUBLE[]) AS x FROM digit_scans
+  WHERE label BETWEEN 0 AND 9 AND len(pixels) = 256
+    AND len(list_filter(pixels, lambda p: p IS NULL)) = 0
+), f AS (
+  SELECT *, (row_number() OVER (ORDER BY md5('3:' || row_id::VARCHAR), row_id) - 1) % 3 AS fold_id
+  FROM v
+), tr AS (
+  SELECT o.ofold, f.row_id, f.label, f.x,
+         (row_number() OVER (PARTITION BY o.ofold
+            ORDER BY md5(o.ofold::VARCHAR || ':' || f.row_id::VARCHAR), f.row_id) - 1) % 5 AS inner
+  FROM f, range(3) o(ofold) WHERE f.fold_id <> o.ofold
+), pairs AS (
+  SELECT q.ofold, q.inner AS vfold, q.row_id, q.label AS truth, t.label, t.row_id AS train_id,
+         q.x AS qx, t.x AS tx
+  FROM tr q JOIN tr t ON q.ofold = t.ofold AND t.inner <> q.inner
+  UNION ALL
+  SELECT q.fold_id, -1, q.row_id, q.label, t.label, t.row_id, q.x, t.x
+  FROM f q JOIN tr t ON t.ofold = q.fold_id
+), nn AS (
+  SELECT * FROM (
+    SELECT ofold, vfold, row_id, truth, label,
+           row_number() OVER (PARTITION BY ofold, vfold, row_id
+             ORDER BY sqrt(list_sum(list_transform(list_zip(qx, tx),
+                                   lambda p: (p[1] - p[2]) * (p[1] - p[2])))), train_id) AS rk
+    FROM pairs)
+  WHERE rk <= 20
+), votes AS (
+  SELECT ofold, vfold, row_id, truth, g.k, label, count(*) AS n, min(rk) AS best
+  FROM nn JOIN range(1, 21) g(k) ON rk <= g.k GROUP BY ALL
+), pred AS (
+  SELECT ofold, vfold, row_id, truth, k, arg_min(label, (-n, best)) AS p FROM votes GROUP BY ALL
+), acc AS (
+  SELECT ofold, vfold, k, avg(CASE WHEN p = truth THEN 1.0 ELSE 0.0 END) AS a
+  FROM pred GROUP BY ALL
+), inner_mean AS (
+  SELECT ofold, k, avg(a) AS m FROM acc WHERE vfold >= 0 GROUP BY ALL
+), chosen AS (
+  SELECT ofold, arg_min(k, (-m, k)) AS ck FROM inner_mean GROUP BY ofold
+)
+SELECT CAST(i.ofold AS INTEGER) AS fold_id, CAST(i.k AS INTEGER) AS k,
+       i.m::DOUBLE AS mean_validation_accuracy, (i.k = c.ck) AS chosen,
+       CASE WHEN i.k = c.ck THEN t.a END::DOUBLE AS test_accuracy
+FROM inner_mean i JOIN chosen c USING (ofold)
+LEFT JOIN acc t ON t.ofold = i.ofold AND t.k = i.k AND t.vfold = -1
+"""
