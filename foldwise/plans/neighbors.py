@@ -651,3 +651,67 @@ SELECT CAST(c.ofold AS INTEGER) AS fold_id, CAST(c.ck AS INTEGER) AS chosen_k,
        t.mse::DOUBLE AS test_mse
 FROM chosen c JOIN fit t ON t.ofold = c.ofold AND t.k = c.ck AND t.vfold = -1
 """
+
+# k in 1..20 for mail: 5 stratified inner folds (per label, contiguous by id) in each outer
+# training part, features scaled on each (inner) training set, ties to the smallest label.
+KNN_GRID_CLASSIFY_SQL = f"""
+WITH v AS (
+  SELECT mail_id AS row_id, is_spam AS label,
+         [{", ".join(f"CAST({c} AS DOUBLE)" for c in _MAIL_FEATURES)}] AS x
+  FROM mail_messages
+  WHERE is_spam IN (0, 1) AND COLUMNS(* EXCLUDE (mail_id, is_spam)) IS NOT NULL
+), f AS (
+  SELECT *, (row_number() OVER (ORDER BY md5('3:' || row_id::VARCHAR), row_id) - 1) % 3 AS fold_id
+  FROM v
+), tr AS (
+  SELECT o.ofold, f.row_id, f.label, f.x,
+         row_number() OVER (PARTITION BY o.ofold, f.label ORDER BY f.row_id) AS rnk,
+         count(*) OVER (PARTITION BY o.ofold, f.label) AS n
+  FROM f, range(3) o(ofold) WHERE f.fold_id <> o.ofold
+), tri AS (
+  SELECT *, CASE WHEN rnk <= (n % 5) * (n // 5 + 1) THEN (rnk - 1) // (n // 5 + 1)
+                 ELSE (n % 5) + (rnk - 1 - (n % 5) * (n // 5 + 1)) // greatest(n // 5, 1) END AS inner_fold
+  FROM tr
+), ctx_rows AS (
+  SELECT ofold, i.vf AS vfold, row_id, label, x, (inner_fold = i.vf) AS is_query
+  FROM tri, range(5) i(vf)
+  UNION ALL
+  SELECT ofold, -1, row_id, label, x, false FROM tri
+  UNION ALL
+  SELECT fold_id, -1, row_id, label, x, true FROM f
+), e AS (
+  SELECT ofold, vfold, row_id, is_query, label,
+         unnest(range(1, len(x) + 1)) AS position, unnest(x) AS xv
+  FROM ctx_rows
+), st AS (
+  SELECT ofold, vfold, position, avg(xv) AS mean, stddev_pop(xv) AS sd
+  FROM e WHERE NOT is_query GROUP BY ALL
+), z AS (
+  SELECT e.ofold, e.vfold, e.row_id, e.is_query, e.label,
+         list((e.xv - s.mean) / CASE WHEN s.sd = 0 THEN 1 ELSE s.sd END ORDER BY e.position) AS zx
+  FROM e JOIN st s USING (ofold, vfold, position)
+  GROUP BY e.ofold, e.vfold, e.row_id, e.is_query, e.label
+), nn AS (
+  SELECT * FROM (
+    SELECT q.ofold, q.vfold, q.row_id, q.label AS truth, t.label,
+           row_number() OVER (PARTITION BY q.ofold, q.vfold, q.row_id
+             ORDER BY sqrt(list_sum(list_transform(list_zip(q.zx, t.zx),
+                                   lambda p: (p[1] - p[2]) * (p[1] - p[2])))), t.row_id) AS rk
+    FROM z q JOIN z t ON q.ofold = t.ofold AND q.vfold = t.vfold AND q.is_query AND NOT t.is_query)
+  WHERE rk <= 20
+), votes AS (
+  SELECT ofold, vfold, row_id, truth, g.k, label, count(*) AS n
+  FROM nn JOIN range(1, 21) g(k) ON rk <= g.k GROUP BY ALL
+), pred AS (
+  SELECT ofold, vfold, row_id, truth, k, arg_min(label, (-n, label)) AS p FROM votes GROUP BY ALL
+), acc AS (
+  SELECT ofold, vfold, k, avg(CASE WHEN p = truth THEN 1.0 ELSE 0.0 END) AS a FROM pred GROUP BY ALL
+), inner_mean AS (
+  SELECT ofold, k, avg(a) AS m FROM acc WHERE vfold >= 0 GROUP BY ALL
+), chosen AS (
+  SELECT ofold, arg_min(k, (-m, k)) AS ck FROM inner_mean GROUP BY ofold
+)
+SELECT CAST(c.ofold AS INTEGER) AS fold_id, CAST(c.ck AS INTEGER) AS chosen_k,
+       t.a::DOUBLE AS test_accuracy
+FROM chosen c JOIN acc t ON t.ofold = c.ofold AND t.k = c.ck AND t.vfold = -1
+"""
