@@ -153,7 +153,7 @@ def write_results(spark: SparkSession, data_dir: str, out_path: str | None = Non
 
     A re-run replaces exactly the data-set partitions it writes (dynamic overwrite).
     """
-    path = out_path or work_path(spark, "results", data_tag(data_dir))
+    path = out_path or work_path(spark, "results", data_tag(data_dir), "fold_metrics")
     rows = result_rows(read_table(spark, data_dir, FOLD_SCORES))
     write_partitioned(rows, path, ["data_set"])
     back = spark.read.parquet(path)
