@@ -7,7 +7,7 @@ fold (as contexts) and every k of a grid.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators.approx_neighbors import approx_knn_join
@@ -245,13 +245,19 @@ def pairwise_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tie_safe(mean: Column) -> Column:
+    """A mean score rounded to 12 decimals for comparisons: means that are equal but were
+    summed in a different order differ in the last bits, and must still count as a tie."""
+    return F.round(mean, 12)
+
+
 def choose_k(scores: DataFrame, score_col: str) -> DataFrame:
     """Per outer fold: the k of highest mean inner score, the smaller k on ties."""
     inner = scores.where(F.col("vfold") != TEST_CONTEXT).groupBy("outer", "k").agg(
         F.avg(score_col).alias("mean_score")
     )
     chosen = inner.groupBy("outer").agg(
-        F.min_by("k", F.struct(-F.col("mean_score"), F.col("k"))).alias("chosen_k")
+        F.min_by("k", F.struct(-tie_safe(F.col("mean_score")), F.col("k"))).alias("chosen_k")
     )
     return inner.join(chosen, "outer")
 
@@ -303,7 +309,7 @@ def best_param_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("acc").alias("mean_score")
     )
     best = inner.groupBy("outer").agg(
-        F.min_by(F.struct("k", "mean_score"), F.struct(-F.col("mean_score"), F.col("k"))).alias("b")
+        F.min_by(F.struct("k", "mean_score"), F.struct(-tie_safe(F.col("mean_score")), F.col("k"))).alias("b")
     )
     return best.select(
         F.col("outer").cast("int").alias("fold_id"), F.col("b.k").cast("int").alias("param_value"),
@@ -577,7 +583,7 @@ WITH v AS (
 ), inner_mean AS (
   SELECT ofold, k, avg(a) AS m FROM acc WHERE vfold >= 0 GROUP BY ALL
 ), chosen AS (
-  SELECT ofold, arg_min(k, (-m, k)) AS ck FROM inner_mean GROUP BY ofold
+  SELECT ofold, arg_min(k, (-round(m, 12), k)) AS ck FROM inner_mean GROUP BY ofold
 )
 SELECT CAST(i.ofold AS INTEGER) AS fold_id, CAST(i.k AS INTEGER) AS k,
        i.m::DOUBLE AS mean_validation_accuracy, (i.k = c.ck) AS chosen,
@@ -645,7 +651,7 @@ WITH v AS (
   SELECT ofold, k, avg(CASE WHEN sst > 0 THEN 1 - sse / sst END) AS m
   FROM fit WHERE vfold >= 0 GROUP BY ALL
 ), chosen AS (
-  SELECT ofold, arg_min(k, (-m, k)) AS ck FROM inner_mean GROUP BY ofold
+  SELECT ofold, arg_min(k, (-round(m, 12), k)) AS ck FROM inner_mean GROUP BY ofold
 )
 SELECT CAST(c.ofold AS INTEGER) AS fold_id, CAST(c.ck AS INTEGER) AS chosen_k,
        t.mse::DOUBLE AS test_mse
@@ -709,9 +715,14 @@ WITH v AS (
 ), inner_mean AS (
   SELECT ofold, k, avg(a) AS m FROM acc WHERE vfold >= 0 GROUP BY ALL
 ), chosen AS (
-  SELECT ofold, arg_min(k, (-m, k)) AS ck FROM inner_mean GROUP BY ofold
+  SELECT ofold, arg_min(k, (-round(m, 12), k)) AS ck FROM inner_mean GROUP BY ofold
 )
 SELECT CAST(c.ofold AS INTEGER) AS fold_id, CAST(c.ck AS INTEGER) AS chosen_k,
        t.a::DOUBLE AS test_accuracy
 FROM chosen c JOIN acc t ON t.ofold = c.ofold AND t.k = c.ck AND t.vfold = -1
 """
+
+BEST_PARAM_BY_SCORE_SQL = f"""
+SELECT fold_id, k AS param_value, mean_validation_accuracy AS mean_accuracy
+FROM ({KNN_CV_SQL}) WHERE chosen
+"""

@@ -402,3 +402,54 @@ def mlp_optimizer_search(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("row_id", "features", "target", "fold_id").persist()
     cands = _candidate_specs(spark, data_dir, F.col("grid_name") == "optimizer", D.HANDWRITING_PIXELS)
     return nested_search(spark, data_dir, rows, cands, "mlp_optimizer_search")
+
+
+# ---- DuckDB statements of the fixed-weight results ----
+
+LINEAR_SCORE_SQL = """
+SELECT CAST(d.scan_id AS BIGINT) AS scan_id,
+       (list_dot_product(CAST(d.pixels AS DOUBLE[]), l.weights[1]) + l.bias[1])::DOUBLE AS score
+FROM digit_scans d, (SELECT weights, bias FROM net_layers WHERE net_id = 1) l
+WHERE len(d.pixels) = 256 AND len(list_filter(d.pixels, lambda p: p IS NULL)) = 0
+"""
+
+MLP_SCORE_SQL = """
+WITH l AS (SELECT layer_index, weights, bias FROM net_layers WHERE net_id = 7),
+x AS (
+  SELECT image_id, list_transform(pixels, lambda p: CAST(p AS DOUBLE) / 255.0) AS h
+  FROM handwriting WHERE len(pixels) = 784
+), h1 AS (
+  SELECT x.image_id,
+         list_transform(l.weights, lambda w, j: greatest(0.0, list_dot_product(w, x.h) + l.bias[j])) AS h
+  FROM x, l WHERE l.layer_index = 0
+), h2 AS (
+  SELECT h1.image_id,
+         list_transform(l.weights, lambda w, j: greatest(0.0, list_dot_product(w, h1.h) + l.bias[j])) AS h
+  FROM h1, l WHERE l.layer_index = 1
+)
+SELECT CAST(h2.image_id AS BIGINT) AS image_id,
+       list_transform(l.weights, lambda w, j: list_dot_product(w, h2.h) + l.bias[j]) AS scores
+FROM h2, l WHERE l.layer_index = 2
+"""
+
+# Word shares, character shares and capital-run lengths of mail_messages, in table order.
+_MAIL_FEATURES = (
+    [f"w{i:02d}" for i in range(1, 49)] + [f"c{i}" for i in range(1, 7)]
+    + ["cap_run_avg", "cap_run_max", "cap_run_total"]
+)
+
+LOGISTIC_GRADIENT_SQL = f"""
+WITH m AS (SELECT weights[1] AS w, bias[1] AS b FROM net_layers WHERE net_id = 4),
+v AS (
+  SELECT CASE WHEN is_spam = 1 THEN 1.0 ELSE -1.0 END AS y,
+         [{", ".join(f"CAST({c} AS DOUBLE)" for c in _MAIL_FEATURES)}] AS x
+  FROM mail_messages
+  WHERE is_spam IN (0, 1) AND {" AND ".join(f"{c} IS NOT NULL" for c in _MAIL_FEATURES)}
+), s AS (
+  SELECT y, x, list_dot_product(x, m.w) + m.b AS f FROM v, m
+), g AS (
+  SELECT unnest(range(0, len(x) + 1)) AS position, unnest(list_prepend(1.0, x)) AS xi, y, f FROM s
+)
+SELECT CAST(position AS INTEGER) AS position, avg(-y * xi / (1 + exp(y * f)))::DOUBLE AS gradient
+FROM g GROUP BY position
+"""

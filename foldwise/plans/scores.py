@@ -283,3 +283,22 @@ JOIN per_fold b ON b.algorithm = 'featureless' AND o.study_id = b.study_id
   AND o.data_set = b.data_set AND o.fold_id = b.fold_id AND o.metric = b.metric
 WHERE o.algorithm <> 'featureless'
 """
+
+ALIGN_PREDICTIONS_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY study_id, fold_id, algorithm, row_id
+                                 ORDER BY scored_at DESC, score_id DESC) AS rn
+    FROM fold_scores WHERE data_set = 'mail') WHERE rn = 1
+), p AS (
+  SELECT l.study_id, l.fold_id, l.algorithm, l.row_id,
+         CASE WHEN l.scores[1] IS NULL OR lower(CAST(l.scores[1] AS VARCHAR)) LIKE '%nan' THEN NULL
+              WHEN l.scores[1] > 0 THEN 1 ELSE 0 END AS prediction,
+         CAST(m.is_spam AS INTEGER) AS truth
+  FROM latest l JOIN mail_messages m ON l.row_id = m.mail_id
+)
+SELECT CAST(study_id AS BIGINT) AS study_id, CAST(fold_id AS INTEGER) AS fold_id, algorithm,
+       CAST(row_id AS BIGINT) AS row_id, CAST(prediction AS INTEGER) AS prediction, truth,
+       (prediction = truth) AS correct
+FROM p
+"""
