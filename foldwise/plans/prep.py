@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from foldwise.functions.columns import signed_label as signed
 from foldwise.operators import scaling as S
 from foldwise.operators.crossval import outer_folds, training_copies
+from foldwise.plans import ingest as ingest_jobs
 from foldwise.sources import datasets as D
 from foldwise.sources.tables import AIRFOIL, DIGITS, FIRES, HANDWRITING, MAIL, read_table
 
@@ -518,3 +519,26 @@ SELECT CAST(row_id AS BIGINT) AS test_id, CAST(fold_id AS INTEGER) AS fold_id,
        ((v - mean) / CASE WHEN sd = 0 THEN 1 ELSE sd END)::DOUBLE AS z
 FROM long JOIN st USING (fold_id, position)
 """
+
+# Row counts and feature counts of the five prepared data sets, raw and after whole-table
+# standardisation (features with no usable sample sd dropped).
+DATASET_CATALOG_SQL = f"""
+WITH d AS (
+  SELECT 'digits' AS data_set, features FROM ({ingest_jobs.INGEST_DIGIT_SCANS_SQL})
+  UNION ALL SELECT 'handwriting', features FROM ({ingest_jobs.INGEST_HANDWRITING_SQL})
+  UNION ALL SELECT 'mail', features FROM ({ingest_jobs.INGEST_MAIL_FEATURES_SQL})
+  UNION ALL SELECT 'fires', features FROM ({ingest_jobs.INGEST_FIRE_RECORDS_SQL})
+  UNION ALL SELECT 'airfoil', features FROM ({ingest_jobs.INGEST_AIRFOIL_TESTS_SQL})
+), names(data_set) AS (VALUES ('digits'), ('handwriting'), ('mail'), ('fires'), ('airfoil')),
+n AS (SELECT data_set, count(*) AS n_rows, max(len(features)) AS p FROM d GROUP BY data_set),
+e AS (SELECT data_set, unnest(range(1, len(features) + 1)) AS pos, unnest(features) AS x FROM d),
+sd AS (SELECT data_set, pos, stddev_samp(x) AS s FROM e GROUP BY ALL),
+kept AS (SELECT data_set, count(*) FILTER (WHERE s IS NOT NULL AND s <> 0) AS k FROM sd GROUP BY data_set)
+SELECT names.data_set, 'raw' AS variant, CAST(coalesce(n.n_rows, 0) AS BIGINT) AS n_rows,
+       CAST(coalesce(n.p, 0) AS INTEGER) AS n_features
+FROM names LEFT JOIN n USING (data_set)
+UNION ALL
+SELECT names.data_set, 'scaled', CAST(coalesce(n.n_rows, 0) AS BIGINT),
+       CAST(coalesce(kept.k, 0) AS INTEGER)
+FROM names LEFT JOIN n USING (data_set) LEFT JOIN kept USING (data_set)
+"""
