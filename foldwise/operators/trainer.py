@@ -1,7 +1,9 @@
 """Distributed training of dense networks and linear models, many models per data pass.
 
-Rows are hashed into bounded *shards* (at most ``shard_rows`` rows each) and copied once per
-*model group*, so the models of one job spread over the cluster's cores. The prepared rows
+Rows are hashed into bounded *shards* (at most ``shard_rows`` rows each). While there are
+fewer shards than cores, rows are also copied once per *model group*, so the models of one
+job spread over the cores; a large input fills the cores by itself and is never copied. The
+prepared rows
 are cached with that partitioning, so no epoch shuffles the data. Every epoch is one Spark
 job: each (shard, group) task takes the current weights from a broadcast and
 
@@ -392,12 +394,15 @@ def set_names(spec: ModelSpec) -> tuple[str, str]:
 
 def prepare_rows(rows: DataFrame, n_models: int, shard_rows: int = SHARD_ROWS,
                  seed: int = 0) -> tuple[DataFrame, int, int]:
-    """Hash rows into shards and copy them per model group; cached with that partitioning."""
+    """Hash rows into shards and, when shards are fewer than cores, copy them per model group
+    so the models spread over the cores; cached with that partitioning."""
     spark = rows.sparkSession
     n_rows = rows.count()
     n_shards = max(1, math.ceil(n_rows / shard_rows))
     parallel = spark.sparkContext.defaultParallelism
-    n_groups = max(1, min(n_models, parallel))
+    # Copies per model group only pay off while shards are fewer than cores: large inputs
+    # already fill the cluster and are never copied, small ones spread their models.
+    n_groups = max(1, min(n_models, math.ceil(parallel / n_shards)))
     prepared = (
         rows.withColumn("_shard", F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(n_shards)).cast("int"))
         .withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))

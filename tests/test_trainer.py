@@ -120,3 +120,18 @@ def test_shard_results_summed_in_spark_equal_driver_sums(spark, monkeypatch):
             assert np.allclose(a, b, atol=1e-12)
     for x, y in zip(sorted(direct.history), sorted(reduced.history)):
         assert x[:3] == y[:3] and x[3] == pytest.approx(y[3], abs=1e-12)
+
+
+def test_rows_are_copied_per_model_group_only_while_shards_are_few(spark):
+    from foldwise.operators.trainer import prepare_rows
+
+    rows = _random_problem(spark, n=60)
+    cores = spark.sparkContext.defaultParallelism
+    few, groups_few, shards_few = prepare_rows(rows, n_models=50, shard_rows=1000)
+    assert shards_few == 1 and groups_few == min(50, cores)
+    assert few.count() == 60 * groups_few
+    few.unpersist()
+    many, groups_many, shards_many = prepare_rows(rows, n_models=50, shard_rows=2)
+    assert shards_many == 30 and groups_many == max(1, -(-cores // 30))
+    assert many.count() == 60 * groups_many
+    many.unpersist()
