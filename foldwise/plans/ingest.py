@@ -19,7 +19,7 @@ from foldwise.operators import metrics as M
 from foldwise.session import data_tag, work_path
 from foldwise.sources import datasets as D
 from foldwise.sources.sinks import write_table
-from foldwise.sources.tables import FOLD_SCORES, TRAINING_LOG, read_table, table_path
+from foldwise.sources.tables import FOLD_SCORES, TRAINING_LOG, read_table, stream_table
 
 
 def write_with_quarantine(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -137,12 +137,7 @@ def _stage_history(batch: DataFrame) -> DataFrame:
 def stage_stream(spark: SparkSession, data_dir: str, table: str, base: str, transform) -> DataFrame:
     """Run a checkpointed file stream over one input table until all available input is
     processed, writing each micro-batch to ``<base>/staged/batch=<id>``; returns the staged rows."""
-    schema = spark.read.parquet(table_path(data_dir, table)).schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .parquet(data_dir)
-    )
+    stream = stream_table(spark, data_dir, table)
     staged_path = base + "/staged"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -22,3 +22,26 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the input folder; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+# Files taken into one micro-batch of a table stream; bounds each batch and state commit.
+MAX_FILES_PER_TRIGGER = 256
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """One table of the input folder read as a file stream: files added to the table arrive
+    as new micro-batches. A stream source must be a folder, so a table stored as a single
+    file is read through its parent folder with a file-name filter; a table stored as a
+    folder of part files is read from that folder."""
+    path = table_path(data_dir, name)
+    batch = spark.read.parquet(path)
+    files = batch.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == f"{name}.parquet"
+    reader = spark.readStream.schema(batch.schema).option(
+        "maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_TRIGGER)
+    )
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)

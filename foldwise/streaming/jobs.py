@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from foldwise.functions.columns import norm_text
 from foldwise.session import data_tag, work_path
-from foldwise.sources.tables import FOLD_SCORES, TRAINING_LOG, table_path
+from foldwise.sources.tables import FOLD_SCORES, TRAINING_LOG, stream_table
 
 
 def _run_stream(spark: SparkSession, frame: DataFrame, base: str) -> None:
@@ -40,8 +40,7 @@ def _run_stream(spark: SparkSession, frame: DataFrame, base: str) -> None:
 
 
 def _file_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(data_dir, table)).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
+    return stream_table(spark, data_dir, table)
 
 
 # ---- best validation epoch per run ----
