@@ -95,3 +95,26 @@ def test_approx_search_recall_and_distances(spark):
     for r in approx.collect():
         q = np.asarray(queries.where(F.col("query_id") == r["query_id"]).first()["features"])
         assert abs(np.sqrt(((xs[r["train_id"]] - q) ** 2).sum()) - r["distance"]) < 1e-9
+
+
+def test_approx_classify_stays_close_to_exact_on_handwriting(spark, mid_dir):
+    from foldwise.operators.neighbors import vote_smallest_tie
+    from foldwise.plans import neighbors as N
+
+    q, t = N._handwriting_split(spark, mid_dir)
+    exact = knn_join(q.withColumn("c", F.lit(0)), t.withColumn("c", F.lit(0)), 5, ["c"]).drop("c")
+    approx = approx_knn_join(q, t, 5)
+    assert recall_at_k(approx, exact).agg(F.avg("recall")).first()[0] >= 0.9
+    truth = N._handwriting_images(spark, mid_dir).select(
+        F.col("row_id").alias("query_id"), F.col("label").alias("truth")
+    )
+
+    def accuracy(pred):
+        return pred.join(truth, "query_id").agg(
+            F.avg((F.col("prediction") == F.col("truth")).cast("double"))
+        ).first()[0]
+
+    got = N.approx_knn_classify(spark, mid_dir).withColumnRenamed("image_id", "query_id")
+    assert got.count() == q.count()
+    assert got.where(~F.col("n_neighbours").between(1, 5)).count() == 0
+    assert abs(accuracy(got) - accuracy(vote_smallest_tie(exact, ["query_id"]))) <= 0.02
