@@ -118,3 +118,16 @@ def test_approx_classify_stays_close_to_exact_on_handwriting(spark, mid_dir):
     assert got.count() == q.count()
     assert got.where(~F.col("n_neighbours").between(1, 5)).count() == 0
     assert abs(accuracy(got) - accuracy(vote_smallest_tie(exact, ["query_id"]))) <= 0.02
+
+
+def test_headerless_reads_gzip_text(spark, tmp_path):
+    import gzip
+
+    path = tmp_path / "rows.txt.gz"
+    lines = "".join(f"{i} {i * 0.5} \n" for i in range(1, 201))
+    with gzip.open(path, "wt") as fh:
+        fh.write(lines)
+    df = scan_headerless(spark, str(path), sep=" ")
+    assert df.columns == ["_c0", "_c1"]
+    assert df.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(tuple(r) for r in df.collect()) == [(i, i * 0.5) for i in range(1, 201)]
