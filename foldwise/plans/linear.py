@@ -171,3 +171,62 @@ def logreg_sgd_cv(spark: SparkSession, data_dir: str, k_inner: int = 3) -> DataF
     return best.join(acc.drop("model_id"), "fold_id").select(
         F.col("fold_id").cast("int"), "best_epoch", F.col("test_accuracy").cast("double")
     )
+
+
+# ---- DuckDB statements: full-batch descent unrolled as a recursive query ----
+
+# Word shares, character shares and capital-run lengths of mail_messages, in table order.
+_MAIL_FEATURES = (
+    [f"w{i:02d}" for i in range(1, 49)] + [f"c{i}" for i in range(1, 7)]
+    + ["cap_run_avg", "cap_run_max", "cap_run_total"]
+)
+
+
+def _descent_sql(iterations: int, step: str) -> str:
+    """Weights after ``iterations`` full-batch steps from zero on z-scored valid mail rows;
+    ``step`` is an expression of the 0-based iteration ``it``."""
+    feats = ", ".join(f"CAST({c} AS DOUBLE)" for c in _MAIL_FEATURES)
+    names = ", ".join(f"'{c}'" for c in _MAIL_FEATURES)
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in _MAIL_FEATURES)
+    return f"""
+WITH RECURSIVE v AS (
+  SELECT mail_id AS id, CASE WHEN is_spam = 1 THEN 1.0 ELSE -1.0 END AS y, [{feats}] AS x
+  FROM mail_messages WHERE is_spam IN (0, 1) AND {not_null}
+), long AS (
+  SELECT id, y, unnest(range(1, {len(_MAIL_FEATURES) + 1})) AS pos, unnest(x) AS xv FROM v
+), st AS (
+  SELECT pos, avg(xv) AS mean, stddev_samp(xv) AS sd FROM long GROUP BY pos
+), kept AS (
+  SELECT pos, row_number() OVER (ORDER BY pos) AS k FROM st WHERE sd IS NOT NULL AND sd <> 0
+), zl AS (
+  SELECT l.id, l.y, k.k, (l.xv - s.mean) / s.sd AS z
+  FROM long l JOIN st s USING (pos) JOIN kept k USING (pos)
+), z AS (
+  SELECT id, y, list_prepend(1.0, list(z ORDER BY k)) AS x FROM zl GROUP BY id, y
+), gd(it, w) AS (
+  SELECT 0, list_transform(range(0, (SELECT count(*) FROM kept) + 1), lambda i: 0.0::DOUBLE)
+  UNION ALL
+  SELECT it + 1, list_transform(range(1, len(w) + 1), lambda i: w[i] - ({step}) * g[i])
+  FROM (
+    SELECT it, w, list(gv ORDER BY pos) AS g FROM (
+      SELECT it, w, pos, avg(c * xv) AS gv FROM (
+        SELECT gd.it, gd.w, -z.y / (1 + exp(z.y * list_dot_product(z.x, gd.w))) AS c,
+               unnest(range(1, len(z.x) + 1)) AS pos, unnest(z.x) AS xv
+        FROM gd, z WHERE gd.it < {iterations}
+      ) GROUP BY it, w, pos
+    ) GROUP BY it, w
+  )
+), final AS (
+  SELECT unnest(range(0, len(w))) AS k, unnest(w) AS weight FROM gd WHERE it = {iterations}
+)
+SELECT CAST(coalesce(kept.pos, 0) AS INTEGER) AS position,
+       CASE WHEN final.k = 0 THEN 'intercept' ELSE [{names}][kept.pos] END AS column_name,
+       weight::DOUBLE AS weight
+FROM final LEFT JOIN kept ON kept.k = final.k
+"""
+
+
+LOGREG_GD_SQL = _descent_sql(GD_ITERATIONS, str(GD_STEP))
+TRAIN_STEP_DECAY_SQL = _descent_sql(
+    DECAY_ITERATIONS, "CASE WHEN it < 50 THEN 0.1 - 0.099 * it / 50 ELSE 0.001 END"
+)
