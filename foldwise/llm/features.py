@@ -13,6 +13,13 @@ def words(text: str | Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def words_and_stems(text: str | Column) -> Column:
+    """Words, and the first five letters of longer ones, which inflected and compound forms share."""
+    own = words(text)
+    stems = F.transform(F.filter(own, lambda w: F.length(w) > 5), lambda w: F.concat(F.lit("^"), F.left(w, F.lit(5))))
+    return F.concat(own, stems)
+
+
 def words_and_marks(text: str | Column) -> Column:
     """Runs of letters and digits as written, and runs of other visible characters."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"), F.lit(0))
@@ -23,9 +30,15 @@ def in_hash_order(rows: DataFrame, key: str, n: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(key), key).limit(n)
 
 
-def fit_linear(rows: DataFrame, features: str, label: str, penalty: float) -> LogisticRegressionModel:
-    """Logistic regression whose model only adds the linear score to what it transforms."""
-    learner = LogisticRegression(featuresCol=features, labelCol=label, regParam=penalty, standardization=False, maxIter=60)
+def fit_linear(
+    rows: DataFrame, features: str, label: str, penalty: float, few_features: bool = False
+) -> LogisticRegressionModel:
+    """Logistic regression whose model only adds the linear score to what it transforms;
+    ``few_features`` penalises absolute instead of squared weights, so that most become zero."""
+    learner = LogisticRegression(
+        featuresCol=features, labelCol=label, regParam=penalty, elasticNetParam=float(few_features),
+        standardization=False, maxIter=60,
+    )
     return learner.fit(rows).setPredictionCol("").setProbabilityCol("")
 
 

@@ -1,6 +1,6 @@
 """Severity of toxic text by ordinal regression with cumulative logits.
 
-Grades 0 < 1 < ... share one weight per word; only the thresholds between them differ, so
+Grades 0 < 1 < ... share one weight per word or stem; only the thresholds between them differ, so
 P(grade > k) = sigmoid(w.x + b_k). The model is fitted as one logistic regression over a copy of each
 labelled text per threshold, labelled by whether its grade lies above it and marked with the
 threshold's number; the marks' weights are the thresholds.
@@ -15,7 +15,7 @@ from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAsse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.features import fit_linear, in_hash_order, probability, with_score, words
+from foldwise.llm.features import fit_linear, in_hash_order, probability, with_score, words_and_stems
 from foldwise.llm.tables import stored
 from foldwise.sources.tables import read_table
 
@@ -24,7 +24,7 @@ MAX_LABELLED = 20_000
 VOCABULARY = 20_000
 # Labelled texts that a word must occur in.
 MIN_TEXTS = 5
-PENALTY = 1e-4
+PENALTY = 6e-4
 
 
 @dataclass
@@ -44,7 +44,7 @@ class SeverityModel:
             return docs.select(
                 *names, F.lit(float(self.constant)).alias("expected_severity"), F.lit(self.constant).alias("severity")
             )
-        rows = docs.select(F.struct(*names).alias("row"), words(text).alias("words"))
+        rows = docs.select(F.struct(*names).alias("row"), words_and_stems(text).alias("words"))
         marks = [F.lit(0.0).alias(f"above_{k}") for k in range(len(self.thresholds))]
         counted = self.vocabulary.transform(rows).select("row", "counts", *marks)
         scored = with_score(_assembled(counted, len(marks)), self.weights, "features", "score")
@@ -62,21 +62,21 @@ def _assembled(rows: DataFrame, n: int) -> DataFrame:
 
 def fit_severity(labelled: DataFrame, text: str = "text", grade: str = "grade") -> SeverityModel:
     """Fits a model to texts with whole grades from 0; rows without a grade are left out."""
-    rows = labelled.where(F.col(grade).isNotNull()).select(words(text).alias("words"), F.col(grade).cast("int").alias("grade"))
+    rows = labelled.where(F.col(grade).isNotNull()).select(words_and_stems(text).alias("words"), F.col(grade).cast("int").alias("grade"))
     rows = stored(rows, "severity_labels")
     grades = [r.grade for r in rows.select("grade").distinct().orderBy("grade").collect()]
     if len(grades) < 2:
         return SeverityModel(None, None, [], grades[0] if grades else 0)
     n = grades[-1]
     vocabulary = CountVectorizer(
-        inputCol="words", outputCol="counts", vocabSize=VOCABULARY, minDF=MIN_TEXTS if rows.count() > 100 else 1, binary=True
+        inputCol="words", outputCol="counts", vocabSize=VOCABULARY, minDF=MIN_TEXTS if rows.count() > 100 else 1
     ).fit(rows)
     copies = vocabulary.transform(rows).withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).select(
         "counts", (F.col("grade") > F.col("k")).cast("double").alias("label"),
         *((F.col("k") == k).cast("double").alias(f"above_{k}") for k in range(n)),
     )
-    weights = fit_linear(_assembled(copies, n), "features", "label", PENALTY)
-    return SeverityModel(vocabulary, weights, [float(b) for b in weights.coefficients[:n]])
+    weights = fit_linear(_assembled(copies, n), "features", "label", PENALTY, few_features=True)
+    return SeverityModel(vocabulary, weights, [float(b) for b in weights.coefficients.toArray()[:n]])
 
 
 def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
