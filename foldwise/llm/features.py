@@ -37,7 +37,7 @@ def fit_linear(
     ``few_features`` penalises absolute instead of squared weights, so that most become zero."""
     learner = LogisticRegression(
         featuresCol=features, labelCol=label, regParam=penalty, elasticNetParam=float(few_features),
-        standardization=False, maxIter=30,
+        standardization=False, maxIter=60 if few_features else 30,
     )
     return learner.fit(rows).setPredictionCol("").setProbabilityCol("")
 

@@ -245,9 +245,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("key"), content.alias("text"))
     found = stored(_anchor_rows(rows.select("key", "text")), "anchors")
     twice = found.groupBy("gram").count().where("count > 1").select("gram")
-    own = stored(found.join(twice, "gram", "left_semi").distinct(), "repeated_anchors")
+    own = stored(found.join(twice, "gram", "left_semi"), "repeated_anchors")
     n_parts = max(1, -(-own.count() // SUFFIXES_PER_TASK))
-    of_text = own.groupBy("key").agg(F.collect_list(F.struct("gram", "place", "first", "last")).alias("anchors"))
+    of_text = own.groupBy("key").agg(F.collect_set(F.struct("gram", "place", "first", "last")).alias("anchors"))
     runs = _sorted_runs(rows.join(of_text, "key").select("key", "text", "anchors"), n_parts)
     stretches = stored(_repeats(runs, n_parts), "repeats").groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
 
