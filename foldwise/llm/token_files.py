@@ -29,7 +29,7 @@ CHECKPOINT = 128
 # Tokens after which a block is closed; a longer document is a block of its own.
 BLOCK_TOKENS = 1 << 18
 # Documents coded at a time and rows sorted into one part of the files.
-_TOKENS_PER_STEP = 1 << 21
+_TOKENS_PER_STEP = 1 << 19
 DOCS_PER_PART = 200_000
 
 

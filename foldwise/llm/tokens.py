@@ -17,8 +17,10 @@ BYTE_BPE = "byte_bpe_50k.json"  # byte-level BPE; a word's leading space is part
 WORD_BPE = "word_bpe_49k.json"  # BPE with word ends; white space is dropped
 
 # Words kept per Python worker (about 200 bytes each); the memory starts afresh beyond that.
-MAX_WORDS = 800_000
+MAX_WORDS = 300_000
 
+# Marks that often follow a word; a word's letters and the marks after them never share a token.
+_MARKS_AFTER = ".,;:!?%$&*#|)\"'"
 _SPACE_BEFORE_CUT = re.compile(r"\s[ \n]")
 
 
@@ -42,14 +44,27 @@ class WordEncoder(dict):
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.encode_special_tokens = True
         self._keeps_space = keeps_space
+        self._model = self._tokenizer.model
+        self._marks: dict[str, bytes] = {}
 
     def _direct(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        spaced = self._keeps_space and word[:1] != "\n"
-        ids = self[word] = self._direct(" " + word if spaced else word)
+        letters = word.rstrip(_MARKS_AFTER)
+        if letters != word and letters.isalpha():
+            marks = word[len(letters):]
+            if marks not in self._marks:
+                self._marks[marks] = self._direct(marks)
+            ids = self[letters] + self._marks[marks]
+        elif word.isascii() and word.isalpha():
+            # A word of plain letters is one unit of the vocabulary's merges.
+            unit = "\u0120" + word if self._keeps_space else word.lower()
+            ids = np.array([t.id for t in self._model.tokenize(unit)], "<u4").tobytes()
+        else:
+            ids = self._direct(" " + word if self._keeps_space and word[:1] != "\n" else word)
+        self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
