@@ -30,7 +30,7 @@ CHECKPOINT = 128
 BLOCK_TOKENS = 1 << 18
 # Documents coded at a time and rows sorted into one part of the files.
 _TOKENS_PER_STEP = 1 << 19
-DOCS_PER_PART = 200_000
+DOCS_PER_PART = 20_000
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -262,6 +262,7 @@ def write_token_files(
             " checkpoints array<long>, payload binary",
         )
         .write.option("compression", "none")
+        .option("parquet.block.size", str(1 << 24))  # a reader holds a whole row group
         .parquet(f"{path}/blocks")
     )
 

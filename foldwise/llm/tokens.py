@@ -17,7 +17,7 @@ BYTE_BPE = "byte_bpe_50k.json"  # byte-level BPE; a word's leading space is part
 WORD_BPE = "word_bpe_49k.json"  # BPE with word ends; white space is dropped
 
 # Words kept per Python worker (about 200 bytes each); the memory starts afresh beyond that.
-MAX_WORDS = 300_000
+MAX_WORDS = 500_000
 
 # Marks that often follow a word; a word's letters and the marks after them never share a token.
 _MARKS_AFTER = ".,;:!?%$&*#|)\"'"
@@ -57,8 +57,8 @@ class WordEncoder(dict):
             marks = word[len(letters):]
             if marks not in self._marks:
                 self._marks[marks] = self._direct(marks)
-            ids = self[letters] + self._marks[marks]
-        elif word.isascii() and word.isalpha():
+            return self[letters] + self._marks[marks]  # not kept: the parts are
+        if word.isascii() and word.isalpha():
             # A word of plain letters is one unit of the vocabulary's merges.
             unit = "\u0120" + word if self._keeps_space else word.lower()
             ids = np.array([t.id for t in self._model.tokenize(unit)], "<u4").tobytes()
