@@ -111,13 +111,13 @@ def ingest_training_log(spark: SparkSession, data_dir: str, out_path: str | None
     The log is read as a file stream with a checkpoint: each micro-batch is normalised and its
     rows written under its batch id (idempotent, so a retried batch replaces itself), and a
     restart resumes after the last committed input file. The history is then rebuilt from all
-    staged rows: null/NaN losses are quarantined, copies of an entry collapse, and one row per
+    staged rows: null/NaN losses are quarantined, once per entry, copies of an entry collapse, and one row per
     (run, set, epoch) remains - the latest logged_at, ties to the larger entry_id - so the
     result depends neither on file order nor on how often the job was restarted."""
     base = _out(spark, data_dir, "training_log", out_path)
     staged = stage_stream(spark, data_dir, TRAINING_LOG, base, _stage_history)
     rows = H.normalised(staged)
-    quarantine = rows.where(F.col("bad_loss")).drop("bad_loss")
+    quarantine = rows.where(F.col("bad_loss")).drop("bad_loss").dropDuplicates(["entry_id"])
     write_table(quarantine.withColumn("reason", F.lit("null or NaN loss")), base + "/quarantine")
     clean = H.latest_per_epoch(rows.where(~F.col("bad_loss")).drop("bad_loss"))
     write_table(clean, base + "/history", ("data_set",))

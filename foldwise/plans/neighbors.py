@@ -28,6 +28,7 @@ from foldwise.operators.neighbors import (
     vote_smallest_tie,
 )
 from foldwise.operators.scaling import apply_array_zscore, array_stats
+from foldwise.session import data_tag, work_path
 from foldwise.sources.datasets import (
     DIGIT_PIXELS,
     HANDWRITING_PIXELS,
@@ -37,6 +38,7 @@ from foldwise.sources.datasets import (
     valid_digits,
     valid_mail,
 )
+from foldwise.sources.sinks import write_table
 from foldwise.sources.tables import HANDWRITING, read_table
 
 NEIGHBOURS = 5
@@ -78,14 +80,15 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does 5-NN beat the majority-label baseline on digit scans under 3-fold CV?
 
-    One row per fold and algorithm with the test count, correct count and accuracy.
+    One row per fold and algorithm with the test count, correct count and accuracy, written as a
+    result table and read back.
     """
     rows = outer_folds(valid_digits(spark, data_dir)).persist()
     truth = rows.select("row_id", "label")
     preds = digits_knn_predictions(rows).withColumn("algorithm", F.lit("knn")).unionByName(
         featureless_predictions(rows).withColumn("algorithm", F.lit("featureless"))
     )
-    return (
+    result = (
         preds.join(truth, "row_id")
         .groupBy("fold_id", "algorithm")
         .agg(
@@ -101,6 +104,10 @@ def knn_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("n_correct") / F.col("n_test")).alias("accuracy"),
         )
     )
+    path = work_path(spark, "results", data_tag(data_dir), "knn_baseline")
+    write_table(result, path)
+    rows.unpersist()
+    return spark.read.parquet(path)
 
 
 K_GRID = list(range(1, 21))

@@ -20,6 +20,7 @@ from foldwise.operators.learning import (
     standardise_whole,
     train_test_copy,
 )
+from foldwise.operators.scaling import apply_array_zscore, array_stats
 from foldwise.operators.trainer import ModelSpec, train
 from foldwise.session import data_tag, work_path
 from foldwise.sources import datasets as D
@@ -114,9 +115,11 @@ def _net_spec(layers, loss, epochs, step, batch, **kw) -> ModelSpec:
 
 
 def mlp_binary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Binary ReLU network [p, 100, 1] on z-scored mail (15 epochs, batch 50, step 0.15,
-    seeded start) trained on folds 1 and 2; score and prediction of every fold-0 row."""
-    rows = standardise_whole(_mail_binary(spark, data_dir))
+    """Binary ReLU network [57, 100, 1] on z-scored mail (15 epochs, batch 50, step 0.15,
+    seeded start) trained on folds 1 and 2; score and prediction of every fold-0 row. A constant
+    feature is only centred, so the network keeps an input for it."""
+    mail = _mail_binary(spark, data_dir)
+    rows = apply_array_zscore(mail, array_stats(mail))
     data = train_test_copy(rows).persist()
     width = kept_width(data)
     spec = _net_spec([width, 100, 1], "logistic", 15, 0.15, 50)
