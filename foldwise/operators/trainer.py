@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 
 SHARD_ROWS = 50_000
 REFIT = -1
-# Largest number of per-shard results of one model that the driver receives in an epoch.
+# Per-shard results of one model that one task sums.
 TREE_FAN_IN = 64
 
 
@@ -299,11 +299,10 @@ def _sum_parts(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def reduce_parts(parts: DataFrame, n_shards: int, fan_in: int = TREE_FAN_IN) -> DataFrame:
-    """Sum per-shard results per model inside Spark, ``fan_in`` shards at a time, until at
-    most ``fan_in`` rows per model remain. The driver then receives a number of vectors
-    bounded by the model count, however many shards the data needs."""
+    """Sum per-shard results per model inside Spark, ``fan_in`` shards at a time, until one row
+    per model remains: the driver receives one vector per model, however many shards there are."""
     width = n_shards
-    while width > fan_in:
+    while width > 1:
         width = math.ceil(width / fan_in)
         parts = (
             parts.withColumn("_shard", (F.col("_shard") / F.lit(fan_in)).cast("int"))
