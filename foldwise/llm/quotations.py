@@ -59,20 +59,17 @@ def link_replies(
         quoted.join(written, ["c", "passage"]).where("origin < p")
         .groupBy("c", "p").agg(F.max(F.struct(-F.col("level"), "origin"))["origin"].alias("reply_to"))
     )
-    # Chains of replies, twice as far in each round.
-    chain = stored(parents.select("c", "p", "reply_to", F.col("reply_to").alias("top"), F.lit(1).alias("depth")), "replies")
-    while True:
+    # Chains of replies, twice as far in each round; those that have reached their start rest.
+    chain = parents.select("c", "p", "reply_to", F.col("reply_to").alias("top"), F.lit(1).alias("depth"), F.lit(True).alias("open"))
+    chain = stored(chain, "replies")
+    while not chain.where("open").isEmpty():
         up = chain.select("c", F.col("p").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        longer = stored(
-            chain.join(up, ["c", "top"], "left").select(
-                "c", "p", "reply_to", F.coalesce("higher", "top").alias("top"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved"),
-            ),
-            "replies",
+        longer = chain.where("open").join(up, ["c", "top"], "left").select(
+            "c", "p", "reply_to", F.coalesce("higher", "top").alias("top"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("open"),
         )
-        chain = longer.drop("moved")
-        if longer.where("moved").isEmpty():
-            break
+        chain = stored(longer.unionByName(chain.where("NOT open")), "replies")
+    chain = chain.drop("open")
     names = [c for c in messages.columns if c not in ("reply_to", "thread", "depth")]
     rows = messages.select(*key, F.struct(*names).alias("row"))
     own = F.filter(parsed_lines(F.col("row").getField(text)), lambda x: x.level == 0)
