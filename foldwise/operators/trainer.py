@@ -34,6 +34,7 @@ from __future__ import annotations
 
 import math
 import pickle
+from collections import deque
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -45,6 +46,8 @@ SHARD_ROWS = 50_000
 REFIT = -1
 # Per-shard results of one model that one task sums.
 TREE_FAN_IN = 64
+# Earlier steps from which L-BFGS estimates the curvature.
+LBFGS_PAIRS = 20
 
 
 @dataclass
@@ -411,6 +414,21 @@ def prepare_rows(rows: DataFrame, n_models: int, shard_rows: int = SHARD_ROWS,
     return prepared, n_groups, n_shards
 
 
+def _run_pass(prepared: DataFrame, n_groups: int, n_shards: int, epoch: int, specs: list[ModelSpec],
+              weights: dict, todo: dict) -> list:
+    """One Spark job over the prepared rows for the models in ``todo``; one result row per model."""
+    payload = pickle.dumps(
+        {"epoch": epoch, "specs": [s for s in specs if s.model_id in todo],
+         "weights": {m: weights[m] for m in todo}, "todo": todo}
+    )
+    bc = prepared.sparkSession.sparkContext.broadcast(payload)
+    parts = reduce_parts(
+        prepared.mapInPandas(_partition_fn(bc, n_groups), PASS_SCHEMA), n_shards, TREE_FAN_IN
+    ).collect()
+    bc.unpersist()
+    return parts
+
+
 def train(rows: DataFrame, specs: list[ModelSpec], shard_rows: int = SHARD_ROWS,
           record_loss: bool = True, local_epochs: bool = True) -> TrainResult:
     """Train every model in ``specs`` on ``rows`` (row_id, features, target, copy_id, hold,
@@ -444,21 +462,82 @@ def train(rows: DataFrame, specs: list[ModelSpec], shard_rows: int = SHARD_ROWS,
                     todo[s.model_id] = (train_now, eval_now)
             if not todo:
                 break
-            payload = pickle.dumps(
-                {"epoch": p, "specs": [s for s in specs if s.model_id in todo],
-                 "weights": {m: weights[m] for m in todo}, "todo": todo}
-            )
-            bc = sc.broadcast(payload)
-            parts = reduce_parts(
-                prepared.mapInPandas(_partition_fn(bc, n_groups), PASS_SCHEMA), n_shards, TREE_FAN_IN
-            ).collect()
-            bc.unpersist()
+            parts = _run_pass(prepared, n_groups, n_shards, p, specs, weights, todo)
             _combine(specs, weights, history, parts, p, todo)
     finally:
         prepared.unpersist()
     return TrainResult(specs, weights, history)
 
 
+class _Descent:
+    """L-BFGS from one starting point, asked for its next ``trial`` and told the loss there."""
+
+    def __init__(self, start: np.ndarray):
+        self.trial, self.x, self.loss, self.grad = start, start, math.inf, None
+        self.direction, self.step = np.zeros_like(start), 1.0
+        self.pairs: deque = deque(maxlen=LBFGS_PAIRS)
+
+    def tell(self, loss: float, grad: np.ndarray) -> None:
+        if self.grad is not None:
+            slope = float(self.grad @ self.direction)
+            if loss > self.loss + 1e-4 * self.step * slope:
+                # Too far: the lowest point of the parabola through both losses and the slope.
+                lowest = -slope * self.step**2 / (2 * (loss - self.loss - self.step * slope))
+                self.step = min(max(lowest, 0.1 * self.step), 0.5 * self.step)
+                self.trial = self.x + self.step * self.direction
+                return
+            s, y = self.trial - self.x, grad - self.grad
+            if s @ y > 1e-12 * (y @ y):
+                self.pairs.append((s, y, 1.0 / (s @ y)))
+        self.x, self.loss, self.grad = self.trial, loss, grad
+        q, used = grad.copy(), []
+        for s, y, r in reversed(self.pairs):
+            used.append(r * (s @ q))
+            q -= used[-1] * y
+        if self.pairs:
+            s, y, r = self.pairs[-1]
+            q /= r * (y @ y)
+        for (s, y, r), a in zip(self.pairs, reversed(used)):
+            q += (a - r * (y @ q)) * s
+        self.direction = -q
+        self.step = 1.0 if self.pairs else 1.0 / max(1.0, float(np.linalg.norm(grad)))
+        self.trial = self.x + self.step * self.direction
+
+    def settled(self, tolerance: float) -> bool:
+        """At the optimum, or at a point that rounding keeps from improving."""
+        return self.grad is not None and (float(np.abs(self.grad).max()) <= tolerance or self.step < 1e-12)
+
+
+def minimise(rows: DataFrame, specs: list[ModelSpec], tolerance: float = 1e-4,
+             shard_rows: int = SHARD_ROWS) -> TrainResult:
+    """Models at the least mean loss + l2/2 ||W||^2 over their whole training rows: no partial
+    derivative exceeds ``tolerance``. For models with one layer that is the only optimum.
+
+    Each pass over the rows is one Spark job that gives the loss and gradient of every model not
+    settled yet, so a search with hundreds of fits reads its rows as often as its slowest fit."""
+    prepared, n_groups, n_shards = prepare_rows(rows, len(specs), shard_rows)
+    weights = {s.model_id: init_params(s) for s in specs}
+    descents = {m: _Descent(_flat(w)) for m, w in weights.items()}
+    l2 = {s.model_id: _flat([np.full_like(a, s.l2 * (i % 2 == 0)) for i, a in enumerate(weights[s.model_id])])
+          for s in specs}
+    todo = {m: (True, True) for m in weights}
+    try:
+        while todo:
+            trials = {m: _unflat(descents[m].trial, weights[m]) for m in todo}
+            told = _run_pass(prepared, n_groups, n_shards, 0, specs, trials, todo)
+            for r in told:
+                m, n = r["model_id"], r["n_train"]
+                if n:
+                    x = descents[m].trial
+                    grad = np.frombuffer(r["vec"], dtype=np.float64) / n + l2[m] * x
+                    descents[m].tell(r["loss_a"] / n + float(l2[m] @ (x * x)) / 2, grad)
+            trained = {r["model_id"] for r in told if r["n_train"]}
+            todo = {m: t for m, t in todo.items() if m in trained and not descents[m].settled(tolerance)}
+    finally:
+        prepared.unpersist()
+    return TrainResult(specs, {m: _unflat(descents[m].x, w) for m, w in weights.items()}, [])
+
+
 def _combine(specs, weights, history, parts, p, todo) -> None:
     by_id = {s.model_id: s for s in specs}
     acc: dict[int, list] = {}

@@ -135,3 +135,23 @@ def test_rows_are_copied_per_model_group_only_while_shards_are_few(spark):
     assert shards_many == 30 and groups_many == max(1, -(-cores // 30))
     assert many.count() == 60 * groups_many
     many.unpersist()
+
+
+@pytest.mark.parametrize("n_classes", [2, 3])
+def test_l2_logistic_fits_reach_their_optimum(spark, n_classes):
+    from foldwise.operators.trainer import minimise
+    from foldwise.plans.penalized import C_VALUES, l2_spec
+
+    rng = np.random.default_rng(4)
+    X = rng.normal(size=(90, 5))
+    cls = np.argmax(X[:, :n_classes] + rng.normal(size=(90, n_classes)), axis=1)
+    y = cls * 2.0 - 1.0 if n_classes == 2 else cls.astype(float)
+    rows = _rows(spark, X, y)
+    specs = [l2_spec(5, n_classes, c, 90, m, 0, REFIT) for m, c in enumerate([C_VALUES[0], C_VALUES[5], C_VALUES[-1]])]
+    one, many = minimise(rows, specs), minimise(rows, specs, shard_rows=25)
+    for s in specs:
+        for fitted in (one.weights[s.model_id], many.weights[s.model_id]):
+            slopes = gradients(fitted, X, y, s.loss, "mean", True, s.l2)
+            assert max(np.abs(g).max() for g in slopes) <= 1.01e-4
+    norms = [np.linalg.norm(one.weights[s.model_id][0]) for s in specs]
+    assert norms[0] < norms[1] < norms[2]
