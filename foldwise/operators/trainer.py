@@ -1,11 +1,11 @@
 """Distributed training of dense networks and linear models, many models per data pass.
 
-Rows are hashed into bounded *shards* (at most ``shard_rows`` rows each). While there are
-fewer shards than cores, rows are also copied once per *model group*, so the models of one
-job spread over the cores; a large input fills the cores by itself and is never copied. The
-prepared rows
-are cached with that partitioning, so no epoch shuffles the data. Every epoch is one Spark
-job: each (shard, group) task takes the current weights from a broadcast and
+Rows are hashed into *shards* of about ``shard_rows`` rows, counted in the view of the data that
+a model reads, so a model is trained alike alone and within a search. The models of one view form
+*model groups*: several while there are fewer shards than cores, so that they spread over the
+cores, else one. Each (shard, group) block holds the rows of its own view only and is one cached
+partition, so no epoch shuffles the data. Every epoch is one Spark job: each block's task takes the
+current weights from a broadcast and
 
 * in mini-batch mode runs the batch steps of its models over its rows in a fresh seeded order
   (with one shard this is exactly sequential mini-batch training; with several, the shard
@@ -16,8 +16,8 @@ job: each (shard, group) task takes the current weights from a broadcast and
 * in both modes measures the mean loss of the incoming weights on each whole set, which is
   the loss after the previous epoch. Scoring never changes a model.
 
-Only weights, gradient sums and loss sums come back to the driver: per model and shard, one
-vector the size of the model. Optimiser state (momentum, Adam moments and step count) is
+Only weights, gradient sums and loss sums come back to the driver: per model, one vector the size
+of the model. Optimiser state (momentum, Adam moments and step count) is
 cleared at the start of every epoch, which is also what makes per-epoch averaging sound.
 
 Set membership comes from fold columns, so all folds and candidates of a search train in
@@ -34,8 +34,9 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections import deque
-from dataclasses import dataclass, field
+import zlib
+from collections import defaultdict, deque
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -83,8 +84,13 @@ def step_size(spec: ModelSpec, epoch: int) -> float:
     return float(spec.step)
 
 
+def own_seed(spec: ModelSpec) -> int:
+    """A seed from what the model is, not from its place among the models of a job."""
+    return zlib.crc32(repr(replace(spec, model_id=0, copy_id=0, epochs=0, tags={})).encode())
+
+
 def init_params(spec: ModelSpec) -> list[np.ndarray]:
-    rng = np.random.default_rng([spec.seed, spec.model_id])
+    rng = np.random.default_rng(own_seed(spec))
     params = []
     for n_in, n_out in zip(spec.layers[:-1], spec.layers[1:]):
         if spec.init == "zeros":
@@ -162,7 +168,7 @@ def membership(spec: ModelSpec, copy: np.ndarray, hold: np.ndarray, inner: np.nd
 
 def run_epoch(spec: ModelSpec, params, X, y, row_ids, epoch: int, shard: int):
     """Sequential mini-batch steps over the given rows, from the given weights."""
-    rng = np.random.default_rng([spec.seed, spec.model_id, epoch, shard, 7])
+    rng = np.random.default_rng([own_seed(spec), epoch, shard, 7])
     order = np.argsort(row_ids, kind="stable")
     order = order[rng.permutation(len(order))]
     lr = step_size(spec, epoch)
@@ -210,17 +216,19 @@ def _unflat(vec: np.ndarray, like) -> list[np.ndarray]:
     return out
 
 
-def _pass_fn(bc, n_groups: int):
-    """The per-(shard, group) task of one epoch pass."""
+def _pass_fn(bc, group_of: dict[int, int]):
+    """The task of one epoch pass over one (shard, group) block, which is a whole partition."""
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(batches):
+        frames = [b for b in batches if not b.empty]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
         payload = pickle.loads(bc.value)
         epoch, specs, weights, todo = (
             payload["epoch"], payload["specs"], payload["weights"], payload["todo"],
         )
-        cols = ["model_id", "n_train", "vec", "loss_a", "n_a", "loss_b", "n_b"]
-        if pdf.empty:
-            return pd.DataFrame({c: [] for c in cols})
+        cols = ["model_id", "n_train", "vec", "loss_a", "n_a", "loss_b", "n_b", "_shard"]
         group = int(pdf["_group"].iloc[0])
         shard = int(pdf["_shard"].iloc[0])
         X = np.stack(pdf["features"].to_numpy()).astype(np.float64)
@@ -231,7 +239,7 @@ def _pass_fn(bc, n_groups: int):
         rid = pdf["row_id"].to_numpy()
         out = {c: [] for c in cols}
         for spec in specs:
-            if spec.model_id % n_groups != group or spec.model_id not in todo:
+            if group_of[spec.model_id] != group or spec.model_id not in todo:
                 continue
             train_now, eval_now = todo[spec.model_id]
             params = [np.asarray(a, dtype=np.float64) for a in weights[spec.model_id]]
@@ -262,26 +270,9 @@ def _pass_fn(bc, n_groups: int):
             out["n_a"].append(na)
             out["loss_b"].append(lb)
             out["n_b"].append(nb)
-        return pd.DataFrame(out)
-
-    return run
-
-
-def _partition_fn(bc, n_groups: int):
-    """Run the pass on every (shard, group) of a partition. Hash partitioning keeps each
-    (shard, group) whole inside one partition, so no per-epoch sort or shuffle is needed."""
-    per_group = _pass_fn(bc, n_groups)
-
-    def run(batches):
-        frames = [b for b in batches if not b.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        for (shard, _), g in pdf.groupby(["_shard", "_group"], sort=True):
-            out = per_group(g)
-            if not out.empty:
-                out["_shard"] = int(shard)
-                yield out
+            out["_shard"].append(shard)
+        if out["model_id"]:
+            yield pd.DataFrame(out)
 
     return run
 
@@ -325,7 +316,7 @@ def _set_losses(spec, params, X, y, tr, ev):
     return out
 
 
-def _local_fn(bc, n_groups: int, record_loss: bool):
+def _local_fn(bc, group_of: dict[int, int], record_loss: bool):
     """All epochs of every model of a group inside one task, used when the rows form a single
     shard (at most ``shard_rows`` rows): the same steps as the per-epoch passes with one
     shard, without a Spark job per epoch."""
@@ -337,34 +328,33 @@ def _local_fn(bc, n_groups: int, record_loss: bool):
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True)
-        for (shard, group), g in pdf.groupby(["_shard", "_group"], sort=True):
-            X = np.stack(g["features"].to_numpy()).astype(np.float64)
-            y = g["target"].to_numpy(dtype=np.float64)
-            copy, hold, inner = (g[c].to_numpy() for c in ("copy_id", "hold", "inner"))
-            rid = g["row_id"].to_numpy()
-            ids, vecs, hists = [], [], []
-            for spec in specs:
-                if spec.model_id % n_groups != int(group):
-                    continue
-                params = [np.asarray(a, dtype=np.float64) for a in weights[spec.model_id]]
-                tr, ev = membership(spec, copy, hold, inner)
-                hist = []
-                for epoch in range(spec.epochs):
-                    if tr.any():
-                        if spec.batch_size is None:
-                            grads = gradients(params, X[tr], y[tr], spec.loss, "mean", spec.bias,
-                                              spec.l2)
-                            lr = step_size(spec, epoch)
-                            params = [w - lr * ga for w, ga in zip(params, grads)]
-                        else:
-                            params = run_epoch(spec, params, X[tr], y[tr], rid[tr], epoch, int(shard))
-                    if record_loss:
-                        hist += [(epoch, n, v) for n, v in _set_losses(spec, params, X, y, tr, ev)]
-                ids.append(spec.model_id)
-                vecs.append(_flat(params).tobytes())
-                hists.append(pickle.dumps(hist))
-            if ids:
-                yield pd.DataFrame({"model_id": ids, "vec": vecs, "history": hists})
+        group = int(pdf["_group"].iloc[0])
+        X = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+        y = pdf["target"].to_numpy(dtype=np.float64)
+        copy, hold, inner = (pdf[c].to_numpy() for c in ("copy_id", "hold", "inner"))
+        rid = pdf["row_id"].to_numpy()
+        ids, vecs, hists = [], [], []
+        for spec in specs:
+            if group_of[spec.model_id] != group:
+                continue
+            params = [np.asarray(a, dtype=np.float64) for a in weights[spec.model_id]]
+            tr, ev = membership(spec, copy, hold, inner)
+            hist = []
+            for epoch in range(spec.epochs):
+                if tr.any():
+                    if spec.batch_size is None:
+                        grads = gradients(params, X[tr], y[tr], spec.loss, "mean", spec.bias, spec.l2)
+                        lr = step_size(spec, epoch)
+                        params = [w - lr * ga for w, ga in zip(params, grads)]
+                    else:
+                        params = run_epoch(spec, params, X[tr], y[tr], rid[tr], epoch, 0)
+                if record_loss:
+                    hist += [(epoch, n, v) for n, v in _set_losses(spec, params, X, y, tr, ev)]
+            ids.append(spec.model_id)
+            vecs.append(_flat(params).tobytes())
+            hists.append(pickle.dumps(hist))
+        if ids:
+            yield pd.DataFrame({"model_id": ids, "vec": vecs, "history": hists})
 
     return run
 
@@ -394,27 +384,43 @@ def set_names(spec: ModelSpec) -> tuple[str, str]:
     return ("train", "test") if spec.vfold == REFIT else ("subtrain", "validation")
 
 
-def prepare_rows(rows: DataFrame, n_models: int, shard_rows: int = SHARD_ROWS,
-                 seed: int = 0) -> tuple[DataFrame, int, int]:
-    """Hash rows into shards and, when shards are fewer than cores, copy them per model group
-    so the models spread over the cores; cached with that partitioning."""
-    spark = rows.sparkSession
-    n_rows = rows.count()
+def model_groups(specs: list[ModelSpec], n_groups: int) -> dict[int, int]:
+    """A group for each model: models of one view of the data together, each view's models split so
+    that there are about ``n_groups`` groups in all."""
+    by_copy = defaultdict(list)
+    for s in specs:
+        by_copy[s.copy_id].append(s.model_id)
+    group_of, first = {}, 0
+    for _, ids in sorted(by_copy.items()):
+        n = min(len(ids), math.ceil(n_groups / len(by_copy)))
+        group_of |= {m: first + i % n for i, m in enumerate(ids)}
+        first += n
+    return group_of
+
+
+def prepare_rows(rows: DataFrame, specs: list[ModelSpec],
+                 shard_rows: int = SHARD_ROWS) -> tuple[DataFrame, dict[int, int], int]:
+    """Rows cached with one partition per (shard, model group), the group of each model, and the
+    number of shards. Rows of a view that no model reads are left out."""
+    n_rows = rows.groupBy("copy_id").count().agg(F.max("count")).first()[0] or 0
     n_shards = max(1, math.ceil(n_rows / shard_rows))
-    parallel = spark.sparkContext.defaultParallelism
-    # Copies per model group only pay off while shards are fewer than cores: large inputs
-    # already fill the cluster and are never copied, small ones spread their models.
-    n_groups = max(1, min(n_models, math.ceil(parallel / n_shards)))
+    group_of = model_groups(specs, math.ceil(rows.sparkSession.sparkContext.defaultParallelism / n_shards))
+    readers = defaultdict(set)
+    for s in specs:
+        readers[s.copy_id].add(group_of[s.model_id])
+    groups = F.create_map(*(c for copy, found in readers.items()
+                            for c in (F.lit(copy), F.array(*map(F.lit, sorted(found))))))
+    n_groups = max(group_of.values()) + 1
     prepared = (
-        rows.withColumn("_shard", F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(n_shards)).cast("int"))
-        .withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
-        .repartition(n_shards * n_groups, "_shard", "_group")
+        rows.withColumn("_shard", F.pmod(F.xxhash64("row_id", F.lit(0)), F.lit(n_shards)).cast("int"))
+        .withColumn("_group", F.explode(groups[F.col("copy_id")]))
+        .repartitionById(n_shards * n_groups, F.col("_shard") * n_groups + F.col("_group"))
         .persist()
     )
-    return prepared, n_groups, n_shards
+    return prepared, group_of, n_shards
 
 
-def _run_pass(prepared: DataFrame, n_groups: int, n_shards: int, epoch: int, specs: list[ModelSpec],
+def _run_pass(prepared: DataFrame, group_of: dict[int, int], n_shards: int, epoch: int, specs: list[ModelSpec],
               weights: dict, todo: dict) -> list:
     """One Spark job over the prepared rows for the models in ``todo``; one result row per model."""
     payload = pickle.dumps(
@@ -423,7 +429,7 @@ def _run_pass(prepared: DataFrame, n_groups: int, n_shards: int, epoch: int, spe
     )
     bc = prepared.sparkSession.sparkContext.broadcast(payload)
     parts = reduce_parts(
-        prepared.mapInPandas(_partition_fn(bc, n_groups), PASS_SCHEMA), n_shards, TREE_FAN_IN
+        prepared.mapInPandas(_pass_fn(bc, group_of), PASS_SCHEMA), n_shards, TREE_FAN_IN
     ).collect()
     bc.unpersist()
     return parts
@@ -436,14 +442,14 @@ def train(rows: DataFrame, specs: list[ModelSpec], shard_rows: int = SHARD_ROWS,
     ``local_epochs`` is on, each model group runs all its epochs in one task instead."""
     spark = rows.sparkSession
     sc = spark.sparkContext
-    prepared, n_groups, n_shards = prepare_rows(rows, len(specs), shard_rows)
+    prepared, group_of, n_shards = prepare_rows(rows, specs, shard_rows)
     weights = {s.model_id: init_params(s) for s in specs}
     history: list[tuple[int, int, str, float]] = []
     max_epochs = max(s.epochs for s in specs)
     if n_shards == 1 and local_epochs:
         try:
             bc = sc.broadcast(pickle.dumps({"specs": specs, "weights": weights}))
-            out = prepared.mapInPandas(_local_fn(bc, n_groups, record_loss), LOCAL_SCHEMA).collect()
+            out = prepared.mapInPandas(_local_fn(bc, group_of, record_loss), LOCAL_SCHEMA).collect()
             bc.unpersist()
         finally:
             prepared.unpersist()
@@ -462,7 +468,7 @@ def train(rows: DataFrame, specs: list[ModelSpec], shard_rows: int = SHARD_ROWS,
                     todo[s.model_id] = (train_now, eval_now)
             if not todo:
                 break
-            parts = _run_pass(prepared, n_groups, n_shards, p, specs, weights, todo)
+            parts = _run_pass(prepared, group_of, n_shards, p, specs, weights, todo)
             _combine(specs, weights, history, parts, p, todo)
     finally:
         prepared.unpersist()
@@ -515,7 +521,7 @@ def minimise(rows: DataFrame, specs: list[ModelSpec], tolerance: float = 1e-4,
 
     Each pass over the rows is one Spark job that gives the loss and gradient of every model not
     settled yet, so a search with hundreds of fits reads its rows as often as its slowest fit."""
-    prepared, n_groups, n_shards = prepare_rows(rows, len(specs), shard_rows)
+    prepared, group_of, n_shards = prepare_rows(rows, specs, shard_rows)
     weights = {s.model_id: init_params(s) for s in specs}
     descents = {m: _Descent(_flat(w)) for m, w in weights.items()}
     l2 = {s.model_id: _flat([np.full_like(a, s.l2 * (i % 2 == 0)) for i, a in enumerate(weights[s.model_id])])
@@ -524,7 +530,7 @@ def minimise(rows: DataFrame, specs: list[ModelSpec], tolerance: float = 1e-4,
     try:
         while todo:
             trials = {m: _unflat(descents[m].trial, weights[m]) for m in todo}
-            told = _run_pass(prepared, n_groups, n_shards, 0, specs, trials, todo)
+            told = _run_pass(prepared, group_of, n_shards, 0, specs, trials, todo)
             for r in told:
                 m, n = r["model_id"], r["n_train"]
                 if n:

@@ -122,19 +122,38 @@ def test_shard_results_summed_in_spark_equal_driver_sums(spark, monkeypatch):
         assert x[:3] == y[:3] and x[3] == pytest.approx(y[3], abs=1e-12)
 
 
-def test_rows_are_copied_per_model_group_only_while_shards_are_few(spark):
+def test_each_block_is_one_partition_with_the_rows_of_its_own_view(spark):
+    from pyspark.sql import functions as F
+
     from foldwise.operators.trainer import prepare_rows
 
-    rows = _random_problem(spark, n=60)
-    cores = spark.sparkContext.defaultParallelism
-    few, groups_few, shards_few = prepare_rows(rows, n_models=50, shard_rows=1000)
-    assert shards_few == 1 and groups_few == min(50, cores)
-    assert few.count() == 60 * groups_few
-    few.unpersist()
-    many, groups_many, shards_many = prepare_rows(rows, n_models=50, shard_rows=2)
-    assert shards_many == 30 and groups_many == max(1, -(-cores // 30))
-    assert many.count() == 60 * groups_many
-    many.unpersist()
+    view = _random_problem(spark, n=60)
+    rows = view.unionByName(view.withColumn("copy_id", F.lit(1))).unionByName(view.withColumn("copy_id", F.lit(2)))
+    specs = [ModelSpec(m, [4, 1], "logistic", 1, copy_id=m % 2) for m in range(6)]
+    for shard_rows, shards in ((60, 1), (20, 3), (2, 30)):
+        prepared, group_of, n_shards = prepare_rows(rows, specs, shard_rows)
+        assert n_shards == shards
+        blocks = prepared.groupBy(F.spark_partition_id().alias("p")).agg(
+            F.countDistinct("_shard", "_group").alias("blocks"), F.countDistinct("copy_id").alias("views"))
+        assert {(r.blocks, r.views) for r in blocks.collect()} == {(1, 1)}
+        # The third view has no model; the others are copied once per group of their models.
+        assert prepared.count() == 60 * len(set(group_of.values()))
+        prepared.unpersist()
+
+
+@pytest.mark.parametrize("shard_rows", [1000, 25])
+def test_a_model_gets_the_same_weights_alone_and_within_a_search(spark, shard_rows):
+    from pyspark.sql import functions as F
+
+    view = _random_problem(spark)
+    both = view.withColumn("copy_id", F.explode(F.array(F.lit(0), F.lit(1))))
+    alone = ModelSpec(0, [4, 6, 1], "logistic", 3, 0.1, 7, optimizer="adam", outer=0)
+    others = [ModelSpec(m, [4, 5, 1], "logistic", 3, 0.1, 7, outer=0, copy_id=m % 2) for m in range(4)]
+    within = ModelSpec(4, [4, 6, 1], "logistic", 3, 0.1, 7, optimizer="adam", outer=0, copy_id=1)
+    one = train(view, [alone], shard_rows=shard_rows).weights[0]
+    many = train(both, [*others, within], shard_rows=shard_rows).weights[4]
+    for a, b in zip(one, many):
+        assert np.allclose(a, b, atol=1e-12)
 
 
 @pytest.mark.parametrize("n_classes", [2, 3])
