@@ -253,14 +253,17 @@ def mlp_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DECAY = ("linear", 0.1, 0.001, 50)
+# Adam moves every weight by about the step, whatever the gradient: at 0.1 the first steps leave all
+# ReLU units of these networks at zero for good. It takes a tenth of the schedule.
+ADAM_DECAY = ("linear", 0.01, 0.0001, 50)
 
 
-def _candidate_specs(spark: SparkSession, data_dir: str, where, width: int, n_classes: int = 10):
+def _candidate_specs(spark: SparkSession, data_dir: str, where, width: int, n_classes: int = 10, decay=DECAY):
     """Model settings of the candidate rows selected by ``where`` (a fixed table of a few rows)."""
     cands = read_table(spark, data_dir, CANDIDATES).where(where).orderBy("candidate_id").collect()
     out = []
     for c in cands:
-        step = DECAY if c["step_size"] is None else float(c["step_size"])
+        step = decay if c["step_size"] is None else float(c["step_size"])
         kw = {}
         if c["optimizer"] == "momentum":
             kw = {"optimizer": "momentum", "momentum": float(c["momentum"])}
@@ -271,9 +274,9 @@ def _candidate_specs(spark: SparkSession, data_dir: str, where, width: int, n_cl
     return out
 
 
-def _optimizer_job(spark: SparkSession, data_dir: str, optimizer: str) -> DataFrame:
+def _optimizer_job(spark: SparkSession, data_dir: str, optimizer: str, decay=DECAY) -> DataFrame:
     data = train_test_copy(_handwriting_split(spark, data_dir)).persist()
-    cands = _candidate_specs(spark, data_dir, F.col("optimizer") == optimizer, D.HANDWRITING_PIXELS)
+    cands = _candidate_specs(spark, data_dir, F.col("optimizer") == optimizer, D.HANDWRITING_PIXELS, decay=decay)
     specs, name_of = [], {}
     for i, (c, layers, step, batch, epochs, kw) in enumerate(cands):
         specs.append(_net_spec(layers, "softmax", epochs, step, batch, model_id=i, outer=0, **kw))
@@ -290,8 +293,8 @@ def mlp_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mlp_adam(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deep ten-class network per Adam candidate (bias-corrected, eps 1e-8, state cleared every
-    epoch, same decaying step)."""
-    return _optimizer_job(spark, data_dir, "adam")
+    epoch, step falling linearly from 0.01 to 0.0001 over 50 epochs)."""
+    return _optimizer_job(spark, data_dir, "adam", ADAM_DECAY)
 
 
 # ---- nested searches ----
