@@ -129,3 +129,16 @@ def test_lines_on_many_sites_go_everywhere(spark):
     assert sorted(((r.doc_id, r.text) for r in got), key=key) == sorted(want, key=key)
     assert sum(r.lines_removed for r in got) == 42
     assert boilerplate.drop_widespread_lines(docs.limit(0)).count() == 0
+
+
+def test_copied_documents_keep_their_lines(spark):
+    copied = "A report on rivers\nwith a second line\nand a third one"
+    long = "\n".join(f"line {i} of a longer report" for i in range(12))
+    rows = [(i, copied.replace(" ", "  ") if i % 2 else copied, f"s{i}") for i in range(30)]
+    rows += [(100 + i, f"{long}\nchanged{i}", f"s{i}") for i in range(30)]
+    # s0 copies every page of the other sites.
+    pages = [f"Page {i} has words of its own\nShare this" for i in range(60)]
+    rows += [(200 + i, t, f"s{i}") for i, t in enumerate(pages)] + [(300 + i, t, "s0") for i, t in enumerate(pages)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in boilerplate.drop_widespread_lines(docs).collect()}
+    assert got == {i: t.removesuffix("\nShare this") for i, t, _ in rows}
