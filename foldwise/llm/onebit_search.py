@@ -72,18 +72,20 @@ class Codes:
 def search_block(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, bound: float = BOUND
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query id, vector id, exact score) of each query's k best vectors in a block."""
+    """(query id, vector id, exact score) of each query's k best vectors with different ids in a block."""
     turn = rotation(vectors.shape[1])
     codes = Codes(vectors, turn)
     norms = np.linalg.norm(queries, axis=1)
     turned = queries @ turn / norms[:, None]
-    seen = min(len(ids), 2 * k + 1)
+    _, first, number = np.unique(ids, return_index=True, return_inverse=True)
+    seen = min(len(first), 2 * k + 1)
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for at in range(0, len(queries), _QUERIES_PER_STEP):
         part = slice(at, at + _QUERIES_PER_STEP)
         q, q_ids = queries[part], query_ids[part]
         guess = codes.estimate(turned[part])
-        top = np.argpartition(guess, len(ids) - seen, axis=1)[:, len(ids) - seen:]
+        # One row of each id, so that k scores belong to k different ids.
+        top = first[np.argpartition(guess[:, first], len(first) - seen, axis=1)[:, len(first) - seen:]]
         score = np.einsum("qd,qkd->qk", q, vectors[top])
         score[ids[top] == q_ids[:, None]] = -np.inf
         reach = np.sort(score, axis=1)[:, -k] if seen >= k else np.full(len(q), -np.inf)
@@ -94,6 +96,9 @@ def search_block(
         row, col = row[other], col[other]
         score = np.einsum("nd,nd->n", q[row], vectors[col])
         order = np.lexsort((ids[col], -score, row))
+        if len(first) < len(ids):
+            _, best = np.unique(row[order] * len(first) + number[col[order]], return_index=True)
+            order = order[np.sort(best)]
         row, col, score = row[order], col[order], score[order]
         rank = np.arange(len(row)) - np.searchsorted(row, row)
         best = rank < k

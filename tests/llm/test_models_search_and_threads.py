@@ -32,6 +32,19 @@ def test_search_finds_nearly_all_exact_neighbours(spark):
     assert onebit_search.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_repeated_rows_leave_room_for_other_neighbours(spark):
+    rows = [(i, [1.0, 1 - i / 100, 0.5]) for i in range(40)]
+    equal, scaled = [rows[1]] * 60, [(1, [1.0 + i / 100, 1.0, 0.5]) for i in range(60)]
+    for repeated in (equal, scaled):
+        table = spark.createDataFrame([*rows, *repeated], "vec_id long, embedding array<double>").coalesce(1)
+        got = onebit_search.nearest(table, table.where("vec_id = 0")).orderBy("rank").collect()
+        assert [r.vec_id for r in got] == list(range(1, 21))
+    ids = np.array([1] * 60 + list(range(2, 40)))
+    vectors = np.array([rows[i][1] for i in ids])
+    _, found, _ = onebit_search.search_block(np.array([0]), np.array([rows[0][1]]), ids, vectors, 20)
+    assert found.tolist() == list(range(1, 21))
+
+
 def test_severity_ranks_held_out_texts(spark):
     rng = random.Random(6)
     plain = [f"plain{i}" for i in range(60)]
