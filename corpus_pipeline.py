@@ -37,9 +37,13 @@ def cut_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; repeated rows stay once.
-    Documents without an id cannot be told apart and do not pass."""
-    first = near_copy_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    A document without an id stays if no other of its group has one."""
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    first = near_copy_groups(docs).groupBy("root").agg(F.min(order).alias("first")).select(
+        F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash")
+    )
+    is_first = docs.doc_id.eqNullSafe(F.col("first_id")) & (F.xxhash64(docs.text) == F.col("first_hash"))
+    return docs.join(first, is_first, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

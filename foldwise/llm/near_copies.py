@@ -71,18 +71,19 @@ def bucket_links(prints: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndar
 
 
 def fingerprints(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
-    """doc_id and fingerprint (the 64 bits as a signed long) of every row."""
-    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    """doc_id, text_hash and fingerprint (the 64 bits as a signed long) of every row."""
+    source = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([simhash(t.as_py(), words) for t in batch.column(1)], np.uint64)
+            prints = np.array([simhash(t.as_py(), words) for t in batch.column(2)], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(prints.view(np.int64))], names=["doc_id", "fingerprint"]
+                [batch.column(0), batch.column(1), pa.array(prints.view(np.int64))],
+                names=["doc_id", "text_hash", "fingerprint"],
             )
 
     id_type = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(run, f"doc_id {id_type}, fingerprint long")
+    return source.mapInArrow(run, f"doc_id {id_type}, text_hash long, fingerprint long")
 
 
 def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
@@ -154,8 +155,11 @@ def near_copy_groups(
     words: int = SHINGLE_WORDS,
     radius: int = MAX_BITS_APART,
 ) -> DataFrame:
-    """doc_id, fingerprint (signed long) and component_id, the smallest id that can be reached over
-    fingerprints at most ``radius`` bits apart, for every row of ``docs``.
+    """doc_id, text_hash, fingerprint (signed long), component_id, the smallest id that can be reached
+    over fingerprints at most ``radius`` bits apart, and root, for every row of ``docs``.
+
+    root is one fingerprint of the group. It tells groups apart that have no id at all, whose
+    component_id is null.
 
     Texts are split at ASCII white space with A-Z lower-cased; a text of fewer than ``words`` words
     is one shingle, and null or empty texts share the fingerprint 0, which links like any other.
@@ -168,8 +172,8 @@ def near_copy_groups(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    of_print = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    of_print = rooted.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return prints.join(of_print, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "root")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

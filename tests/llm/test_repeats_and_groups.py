@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from foldwise.llm import boilerplate, contamination, near_copies, repeated_text
 
 
@@ -81,6 +82,14 @@ def test_near_copies_link_all_fingerprints_within_the_radius(docs, texts):
     assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays_with_or_without_id(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    rows = [(None, a), (None, a), (None, b), (7, b), (5, b), (3, c), (3, c), (None, d), (3, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()]
+    assert sorted(got, key=lambda r: r[1]) == [(None, a), (5, b), (3, c), (3, d)]
+
+
 def test_some_mask_avoids_any_bits_within_the_radius():
     masks, rng = near_copies.covering_masks(4), random.Random(2)
     assert len(masks) == 31
