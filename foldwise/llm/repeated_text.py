@@ -7,6 +7,9 @@ them front-coded: the length shared with the one before, and the rest. The recei
 these runs with a loser tree that knows how many bytes each suffix shares with the last one it put
 out, so no known prefix is compared again. The shared lengths of neighbours then tell which strings
 around the anchors are equal.
+
+Anchors with the same bytes around them, as in copies or in long runs of one character, are counted
+first and sent as one; what is found for it holds for all their places.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,7 +150,8 @@ def repeated_starts(common: np.ndarray, before: np.ndarray, low: np.ndarray, hig
 
 
 def _anchor_rows(texts: DataFrame) -> DataFrame:
-    """gram, key, place, first and last (byte positions in the text) of every anchor."""
+    """gram, key, place, first and last (byte positions in the text) of every anchor, and context, a
+    hash of all strings that belong to it and of its place in them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,29 +159,40 @@ def _anchor_rows(texts: DataFrame) -> DataFrame:
             place, gram, first, last = anchors(flat, starts[1:])
             doc = np.searchsorted(starts, place, side="right") - 1
             keys = batch.column(0).to_numpy()[doc]
+            data, digest = memoryview(flat.tobytes()), xxhash.xxh3_64_intdigest
+            context = np.array([
+                digest(data[a:b + LENGTH], p - a) for p, a, b in zip(place.tolist(), first.tolist(), last.tolist(), strict=True)
+            ], np.uint64).view(np.int64)
             places = [(x - starts[doc]).astype(np.int32) for x in (place, first, last)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (gram, keys, *places)], names=["gram", "key", "place", "first", "last"]
+                [pa.array(x) for x in (gram, keys, *places, context)],
+                names=["gram", "key", "place", "first", "last", "context"],
             )
 
-    return texts.mapInArrow(run, "gram long, key long, place int, first int, last int")
+    return texts.mapInArrow(run, "gram long, key long, place int, first int, last int, context long")
 
 
-_RUN = "part int, shared binary, lengths binary, suffixes binary, before binary, keys binary, places binary"
+_RUN = "part int, shared binary, lengths binary, suffixes binary, before binary, contexts binary, ranges binary"
 
 
 def _sorted_runs(texts: DataFrame, n_parts: int) -> DataFrame:
-    """Front-coded sorted runs of the suffixes at ``anchors`` (gram, place, first, last), one for
-    each part and batch of texts; a gram always goes to the same part."""
+    """Front-coded sorted runs of the suffixes at ``anchors`` (gram, place, first, last, context,
+    copied), one for each part and batch of texts; a gram always goes to the same part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # equal rows have one key, and their contexts are sent once
         for batch in batches:
             rows: dict[int, list[tuple]] = {}
             for key, text, own in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+                if key in seen:
+                    continue
+                seen.add(key)
                 data = text.as_py().encode()
-                gram, place, first, last = (c.to_numpy() for c in own.values.flatten())
-                for part, p, a, b in zip((gram % n_parts).tolist(), place.tolist(), first.tolist(), last.tolist(), strict=True):
-                    rows.setdefault(part, []).append((data[p:p + LENGTH], data[max(0, p - REACH):p][::-1], key, p, p - b, p - a))
+                columns = [c.to_numpy(zero_copy_only=False).tolist() for c in own.values.flatten()]
+                for gram, p, a, b, context, copied in zip(*columns, strict=True):
+                    rows.setdefault(gram % n_parts, []).append(
+                        (data[p:b + LENGTH], data[a:p][::-1], (gram, context), copied, p - b, p - a)
+                    )
             for part, own in rows.items():
                 own.sort(key=lambda r: r[0])
                 common = [0, *(shared(a[0], b[0], 0) for a, b in zip(own, own[1:]))]
@@ -195,7 +211,8 @@ def _sorted_runs(texts: DataFrame, n_parts: int) -> DataFrame:
 
 
 def _repeats(runs: DataFrame, n_parts: int) -> DataFrame:
-    """key, start, end of stretches that consist of repeated strings, one task for each part."""
+    """gram, context, near, far: distances before the anchor at which all strings of the context are
+    repeated, from near up to far, one task for each part."""
 
     def merged(held: list[dict]) -> pa.RecordBatch:
         strings = []
@@ -205,18 +222,20 @@ def _repeats(runs: DataFrame, n_parts: int) -> DataFrame:
             strings.append(list(zip(r["shared"], tails, strict=True)))
         first = np.cumsum([0, *map(len, strings)])
         order = np.array([(first[run] + i, n) for run, i, n in merge_runs(strings)], np.int64).reshape(-1, 2)
-        keys, places, before = (
-            np.concatenate([np.frombuffer(r[c], t) for r in held]) for c, t in (("keys", np.int64), ("places", np.int32), ("before", np.uint8))
+        contexts, ranges, before = (
+            np.concatenate([np.frombuffer(r[c], t) for r in held]).reshape(-1, n)[order[:, 0]]
+            for c, t, n in (("contexts", np.int64, 2), ("ranges", np.int32, 3), ("before", np.uint8, REACH))
         )
-        keys, places, before = keys[order[:, 0]], places.reshape(-1, 3)[order[:, 0]], before.reshape(-1, REACH)[order[:, 0]]
-        found = repeated_starts(order[:, 1], before, places[:, 1], places[:, 2])
+        copied, low, high = ranges.T
+        found = repeated_starts(order[:, 1], before, low, high)
+        distance = np.arange(REACH + 1)
+        found |= (copied[:, None] > 0) & (low[:, None] <= distance) & (distance <= high[:, None])
         edges = np.diff(np.pad(found.astype(np.int8), ((0, 0), (1, 1))), axis=1)
         row, near = np.nonzero(edges == 1)
         _, far = np.nonzero(edges == -1)
-        place = places[row, 0]
         return pa.RecordBatch.from_arrays(
-            [pa.array(keys[row]), pa.array((place - far + 1).astype(np.int32)), pa.array((place - near + LENGTH).astype(np.int32))],
-            names=["key", "start", "end"],
+            [pa.array(x) for x in (*contexts[row].T.copy(), near.astype(np.int32), (far - 1).astype(np.int32))],
+            names=["gram", "context", "near", "far"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,7 +249,7 @@ def _repeats(runs: DataFrame, n_parts: int) -> DataFrame:
         if held:
             yield merged(held)
 
-    return runs.repartitionById(n_parts, "part").sortWithinPartitions("part").mapInArrow(run, "key long, start int, end int")
+    return runs.repartitionById(n_parts, "part").sortWithinPartitions("part").mapInArrow(run, "gram long, context long, near int, far int")
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -246,10 +265,20 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     found = stored(_anchor_rows(rows.select("key", "text")), "anchors")
     twice = found.groupBy("gram").count().where("count > 1").select("gram")
     own = stored(found.join(twice, "gram", "left_semi"), "repeated_anchors")
-    n_parts = max(1, -(-own.count() // SUFFIXES_PER_TASK))
-    of_text = own.groupBy("key").agg(F.collect_set(F.struct("gram", "place", "first", "last")).alias("anchors"))
+    contexts = stored(
+        own.groupBy("gram", "context").agg(
+            *(F.first(c).alias(c) for c in ("key", "place", "first", "last")), (F.count("*") > 1).cast("int").alias("copied")
+        ),
+        "contexts",
+    )
+    n_parts = max(1, -(-contexts.count() // SUFFIXES_PER_TASK))
+    anchor = F.struct("gram", "place", "first", "last", "context", "copied")
+    of_text = contexts.groupBy("key").agg(F.collect_list(anchor).alias("anchors"))
     runs = _sorted_runs(rows.join(of_text, "key").select("key", "text", "anchors"), n_parts)
-    stretches = stored(_repeats(runs, n_parts), "repeats").groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
+    stretch = F.struct((F.col("place") - F.col("far")).alias("start"), (F.col("place") - F.col("near") + LENGTH).alias("end"))
+    stretches = own.join(stored(_repeats(runs, n_parts), "repeats"), ["gram", "context"]).groupBy("key").agg(
+        F.collect_set(stretch).alias("repeats")
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

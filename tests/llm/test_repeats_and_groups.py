@@ -50,6 +50,21 @@ def test_repeated_strings_are_removed_wherever_they_start(docs):
     assert repeated_text.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_more_copies_send_no_more_suffixes(spark, texts, monkeypatch):
+    sent, sorted_runs = [], repeated_text._sorted_runs
+
+    def counted(rows, n_parts):
+        sent.append(sum(len(r.anchors) for r in rows.select("anchors").collect()))
+        return sorted_runs(rows, n_parts)
+
+    monkeypatch.setattr(repeated_text, "_sorted_runs", counted)
+    for n in (2, 40):
+        rows = [(i, texts[-2] + "a" * 100 * n) for i in range(n)]
+        got = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert [bytes(r.kept) for r in got] == [b""] * n
+    assert 0 < sent[1] <= sent[0] + 300
+
+
 def test_merged_runs_are_sorted_with_their_shared_lengths():
     rng = random.Random(1)
     for _ in range(50):
