@@ -4,21 +4,22 @@ Rows are hashed into *shards* of about ``shard_rows`` rows, counted in the view
 a model reads, so a model is trained alike alone and within a search. The models of one view form
 *model groups*: several while there are fewer shards than cores, so that they spread over the
 cores, else one. Each (shard, group) block holds the rows of its own view only and is one cached
-partition, so no epoch shuffles the data. Every epoch is one Spark job: each block's task takes the
-current weights from a broadcast and
-
-* in mini-batch mode runs the batch steps of its models over its rows in a fresh seeded order
-  (with one shard this is exactly sequential mini-batch training; with several, the shard
-  results are averaged by row count - model averaging - which is a different trajectory, so
-  the shard size is an explicit parameter that does not depend on physical partitions);
-* in full-batch mode sums the gradient over its rows, and the driver takes one exact step
-  with the mean gradient;
-* in both modes measures the mean loss of the incoming weights on each whole set, which is
-  the loss after the previous epoch. Scoring never changes a model.
-
-Only weights, gradient sums and loss sums come back to the driver: per model, one vector the size
-of the model. Optimiser state (momentum, Adam moments and step count) is
-cleared at the start of every epoch, which is also what makes per-epoch averaging sound.
+partition, so no epoch shuffles the data. The tasks take the current weights from a broadcast.
+
+* Mini-batch models are trained by plain sequential descent at every size: in each epoch a model
+  visits the shards one after another, in a seeded order of its own, and takes its batch steps over
+  a shard's rows in a fresh seeded order. One Spark job moves every model on by one shard, and as
+  different models stand at different shards, a search keeps the cluster busy. A shard's last batch
+  may be short.
+* Full-batch models need one job for an epoch: it sums the gradient over all rows, and the driver
+  takes one exact step with the mean.
+* Losses are measured on each whole set with the weights after an epoch. Scoring never changes a
+  model.
+
+Only weights, gradient sums and loss sums come back to the driver: per model, a few vectors the size
+of the model. Optimiser state (momentum, Adam moments and step count) travels with the weights and is
+cleared at the start of every epoch. With a folder for its state, a training that stopped goes on from
+the last epoch that was written and ends with the same weights.
 
 Set membership comes from fold columns, so all folds and candidates of a search train in
 the same passes. Training rows are *copies*: ``copy_id`` names a view of the data (for
@@ -36,10 +37,12 @@ import math
 import pickle
 import zlib
 from collections import defaultdict, deque
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,34 +169,46 @@ def membership(spec: ModelSpec, copy: np.ndarray, hold: np.ndarray, inner: np.nd
     return in_part & (inner != spec.vfold), in_part & (inner == spec.vfold)
 
 
-def run_epoch(spec: ModelSpec, params, X, y, row_ids, epoch: int, shard: int):
-    """Sequential mini-batch steps over the given rows, from the given weights."""
+def shard_order(spec: ModelSpec, epoch: int, n_shards: int) -> list[int]:
+    """The order in which a model visits the shards in an epoch."""
+    return np.random.default_rng([own_seed(spec), epoch, 11]).permutation(n_shards).tolist()
+
+
+@dataclass
+class Moments:
+    """What an optimiser remembers within an epoch: its steps so far, and sums of gradients (momentum
+    or Adam's first) and of their squares, for every parameter."""
+
+    steps: int
+    first: list[np.ndarray]
+    second: list[np.ndarray]
+
+
+def run_shard(spec: ModelSpec, params, moments: Moments | None, X, y, row_ids, epoch: int, shard: int):
+    """Mini-batch steps over the rows of one shard; returns the new parameters and moments."""
     rng = np.random.default_rng([own_seed(spec), epoch, shard, 7])
     order = np.argsort(row_ids, kind="stable")
     order = order[rng.permutation(len(order))]
     lr = step_size(spec, epoch)
     p = [a.copy() for a in params]
-    vel = [np.zeros_like(a) for a in p]
-    m1 = [np.zeros_like(a) for a in p]
-    m2 = [np.zeros_like(a) for a in p]
-    t = 0
+    m = moments or Moments(0, [np.zeros_like(a) for a in p], [np.zeros_like(a) for a in p])
     bs = spec.batch_size
     for s in range(0, len(order), bs):
         idx = order[s : s + bs]
         g = gradients(p, X[idx], y[idx], spec.loss, spec.grad_reduce, spec.bias, spec.l2)
+        m.steps += 1
         if spec.optimizer == "sgd":
             for a, ga in zip(p, g):
                 a -= lr * ga
         elif spec.optimizer == "momentum":
-            for a, va, ga in zip(p, vel, g):
+            for a, va, ga in zip(p, m.first, g):
                 va *= spec.momentum
                 va += ga
                 a -= lr * va
         elif spec.optimizer == "adam":
-            t += 1
-            c1 = 1.0 - spec.beta1**t
-            c2 = 1.0 - spec.beta2**t
-            for a, ma, sa, ga in zip(p, m1, m2, g):
+            c1 = 1.0 - spec.beta1**m.steps
+            c2 = 1.0 - spec.beta2**m.steps
+            for a, ma, sa, ga in zip(p, m.first, m.second, g):
                 ma *= spec.beta1
                 ma += (1.0 - spec.beta1) * ga
                 sa *= spec.beta2
@@ -201,7 +216,7 @@ def run_epoch(spec: ModelSpec, params, X, y, row_ids, epoch: int, shard: int):
                 a -= lr * (ma / c1) / (np.sqrt(sa / c2) + spec.eps)
         else:
             raise ValueError(f"unknown optimizer {spec.optimizer}")
-    return p
+    return p, m
 
 
 def _flat(params) -> np.ndarray:
@@ -225,9 +240,7 @@ def _pass_fn(bc, group_of: dict[int, int]):
             return
         pdf = pd.concat(frames, ignore_index=True)
         payload = pickle.loads(bc.value)
-        epoch, specs, weights, todo = (
-            payload["epoch"], payload["specs"], payload["weights"], payload["todo"],
-        )
+        specs, weights, todo = payload["specs"], payload["weights"], payload["todo"]
         cols = ["model_id", "n_train", "vec", "loss_a", "n_a", "loss_b", "n_b", "_shard"]
         group = int(pdf["_group"].iloc[0])
         shard = int(pdf["_shard"].iloc[0])
@@ -236,7 +249,6 @@ def _pass_fn(bc, group_of: dict[int, int]):
         copy = pdf["copy_id"].to_numpy()
         hold = pdf["hold"].to_numpy()
         inner = pdf["inner"].to_numpy()
-        rid = pdf["row_id"].to_numpy()
         out = {c: [] for c in cols}
         for spec in specs:
             if group_of[spec.model_id] != group or spec.model_id not in todo:
@@ -257,12 +269,7 @@ def _pass_fn(bc, group_of: dict[int, int]):
             vec, n_train = None, 0.0
             if train_now and tr.any():
                 n_train = float(tr.sum())
-                if spec.batch_size is None:
-                    g = gradients(params, X[tr], y[tr], spec.loss, "sum", spec.bias)
-                    vec = _flat(g).tobytes()
-                else:
-                    new = run_epoch(spec, params, X[tr], y[tr], rid[tr], epoch, shard)
-                    vec = (_flat(new) * n_train).tobytes()
+                vec = _flat(gradients(params, X[tr], y[tr], spec.loss, "sum", spec.bias)).tobytes()
             out["model_id"].append(spec.model_id)
             out["n_train"].append(n_train)
             out["vec"].append(vec)
@@ -277,6 +284,31 @@ def _pass_fn(bc, group_of: dict[int, int]):
     return run
 
 
+def _visit_fn(bc):
+    """Mini-batch steps of the models that stand at one (shard, group) block, which is a whole partition."""
+
+    def run(batches):
+        frames = [b for b in batches if not b.empty]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        epoch, at_block = pickle.loads(bc.value)
+        shard = int(pdf["_shard"].iloc[0])
+        X = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+        y = pdf["target"].to_numpy(dtype=np.float64)
+        copy, hold, inner, rid = (pdf[c].to_numpy() for c in ("copy_id", "hold", "inner", "row_id"))
+        ids, states = [], []
+        for spec, params, moments in at_block.get(int(pdf["_block"].iloc[0]), []):
+            tr, _ = membership(spec, copy, hold, inner)
+            if tr.any():
+                ids.append(spec.model_id)
+                states.append(pickle.dumps(run_shard(spec, params, moments, X[tr], y[tr], rid[tr], epoch, shard)))
+        if ids:
+            yield pd.DataFrame({"model_id": ids, "state": states})
+
+    return run
+
+
 def _sum_parts(pdf: pd.DataFrame) -> pd.DataFrame:
     """Sum the results of several shards of one model into one row."""
     vecs = [np.frombuffer(v, dtype=np.float64) for v in pdf["vec"] if v is not None]
@@ -347,7 +379,7 @@ def _local_fn(bc, group_of: dict[int, int], record_loss: bool):
                         lr = step_size(spec, epoch)
                         params = [w - lr * ga for w, ga in zip(params, grads)]
                     else:
-                        params = run_epoch(spec, params, X[tr], y[tr], rid[tr], epoch, 0)
+                        params, _ = run_shard(spec, params, None, X[tr], y[tr], rid[tr], epoch, 0)
                 if record_loss:
                     hist += [(epoch, n, v) for n, v in _set_losses(spec, params, X, y, tr, ev)]
             ids.append(spec.model_id)
@@ -398,12 +430,12 @@ def model_groups(specs: list[ModelSpec], n_groups: int) -> dict[int, int]:
     return group_of
 
 
-def prepare_rows(rows: DataFrame, specs: list[ModelSpec],
-                 shard_rows: int = SHARD_ROWS) -> tuple[DataFrame, dict[int, int], int]:
+def prepare_rows(rows: DataFrame, specs: list[ModelSpec], shard_rows: int = SHARD_ROWS,
+                 min_shards: int = 1) -> tuple[DataFrame, dict[int, int], int]:
     """Rows cached with one partition per (shard, model group), the group of each model, and the
     number of shards. Rows of a view that no model reads are left out."""
     n_rows = rows.groupBy("copy_id").count().agg(F.max("count")).first()[0] or 0
-    n_shards = max(1, math.ceil(n_rows / shard_rows))
+    n_shards = max(min_shards, math.ceil(n_rows / shard_rows))
     group_of = model_groups(specs, math.ceil(rows.sparkSession.sparkContext.defaultParallelism / n_shards))
     readers = defaultdict(set)
     for s in specs:
@@ -414,17 +446,18 @@ def prepare_rows(rows: DataFrame, specs: list[ModelSpec],
     prepared = (
         rows.withColumn("_shard", F.pmod(F.xxhash64("row_id", F.lit(0)), F.lit(n_shards)).cast("int"))
         .withColumn("_group", F.explode(groups[F.col("copy_id")]))
-        .repartitionById(n_shards * n_groups, F.col("_shard") * n_groups + F.col("_group"))
+        .withColumn("_block", F.col("_shard") * n_groups + F.col("_group"))
+        .repartitionById(n_shards * n_groups, F.col("_block"))
         .persist()
     )
     return prepared, group_of, n_shards
 
 
-def _run_pass(prepared: DataFrame, group_of: dict[int, int], n_shards: int, epoch: int, specs: list[ModelSpec],
+def _run_pass(prepared: DataFrame, group_of: dict[int, int], n_shards: int, specs: list[ModelSpec],
               weights: dict, todo: dict) -> list:
     """One Spark job over the prepared rows for the models in ``todo``; one result row per model."""
     payload = pickle.dumps(
-        {"epoch": epoch, "specs": [s for s in specs if s.model_id in todo],
+        {"specs": [s for s in specs if s.model_id in todo],
          "weights": {m: weights[m] for m in todo}, "todo": todo}
     )
     bc = prepared.sparkSession.sparkContext.broadcast(payload)
@@ -435,18 +468,76 @@ def _run_pass(prepared: DataFrame, group_of: dict[int, int], n_shards: int, epoc
     return parts
 
 
+def _visit_shards(prepared: DataFrame, group_of: dict[int, int], n_shards: int, epoch: int,
+                  specs: list[ModelSpec], weights: dict, on_visit: Callable[[int, int], None] | None) -> None:
+    """One epoch of mini-batch training, which updates ``weights``: a Spark job for each place in the
+    models' orders of shards, over the cached blocks that a model stands at."""
+    sc = prepared.sparkSession.sparkContext
+    n_groups = max(group_of.values()) + 1
+    orders = {s.model_id: shard_order(s, epoch, n_shards) for s in specs}
+    moments: dict[int, Moments] = {}
+    for visit in range(n_shards):
+        at_block = defaultdict(list)
+        for s in specs:
+            block = orders[s.model_id][visit] * n_groups + group_of[s.model_id]
+            at_block[block].append((s, weights[s.model_id], moments.get(s.model_id)))
+        bc = sc.broadcast(pickle.dumps((epoch, dict(at_block))))
+        moved = prepared.where(F.col("_block").isin(list(at_block))).mapInPandas(_visit_fn(bc), "model_id long, state binary")
+        for r in moved.collect():
+            weights[r["model_id"]], moments[r["model_id"]] = pickle.loads(r["state"])
+        bc.unpersist()
+        if on_visit:
+            on_visit(epoch, visit)
+
+
+class TrainingState:
+    """The weights and losses of a training after each epoch, in a folder that every machine reaches.
+    An epoch counts once its folder is committed, so a stop while writing leaves the one before."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+
+    def write(self, done: int, specs: list[ModelSpec], weights: dict, history: list) -> None:
+        rows = [(s.model_id, own_seed(s), pickle.dumps((weights[s.model_id], [h for h in history if h[0] == s.model_id])))
+                for s in specs]
+        frame = self._spark.createDataFrame(rows, "model_id long, settings long, state binary")
+        frame.coalesce(1).write.mode("append").parquet(f"{self._path}/done={done}")
+
+    def last(self, specs: list[ModelSpec]) -> tuple[int, dict, list]:
+        """Epochs done, weights and losses; 0 epochs and fresh weights where nothing was written."""
+        fresh = 0, {s.model_id: init_params(s) for s in specs}, []
+        try:
+            found = self._spark.read.schema("model_id long, settings long, state binary, done int").parquet(self._path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return fresh
+        done = found.agg(F.max("done")).first()[0]
+        if done is None:
+            return fresh
+        rows = {r["model_id"]: r for r in found.where(F.col("done") == done).collect()}
+        if {m: r["settings"] for m, r in rows.items()} != {s.model_id: own_seed(s) for s in specs}:
+            raise ValueError(f"{self._path} holds the training of other models")
+        states = {m: pickle.loads(r["state"]) for m, r in rows.items()}
+        return done, {m: w for m, (w, _) in states.items()}, [h for _, own in states.values() for h in own]
+
+
 def train(rows: DataFrame, specs: list[ModelSpec], shard_rows: int = SHARD_ROWS,
-          record_loss: bool = True, local_epochs: bool = True) -> TrainResult:
-    """Train every model in ``specs`` on ``rows`` (row_id, features, target, copy_id, hold,
-    inner), one Spark job per epoch for all of them. When the rows form a single shard and
-    ``local_epochs`` is on, each model group runs all its epochs in one task instead."""
+          record_loss: bool = True, local_epochs: bool = True, min_shards: int = 1,
+          state_path: str | None = None, on_visit: Callable[[int, int], None] | None = None) -> TrainResult:
+    """Train every model in ``specs`` on ``rows`` (row_id, features, target, copy_id, hold, inner).
+
+    When the rows form a single shard and ``local_epochs`` is on, each model group runs all its
+    epochs in one task, with the same steps. With ``state_path`` the state is written there after
+    every epoch, and a training that finds one goes on from it. ``on_visit`` is called with the epoch
+    and the number of the visit whenever the mini-batch models have left a shard."""
     spark = rows.sparkSession
     sc = spark.sparkContext
-    prepared, group_of, n_shards = prepare_rows(rows, specs, shard_rows)
-    weights = {s.model_id: init_params(s) for s in specs}
+    prepared, group_of, n_shards = prepare_rows(rows, specs, shard_rows, min_shards)
     history: list[tuple[int, int, str, float]] = []
     max_epochs = max(s.epochs for s in specs)
-    if n_shards == 1 and local_epochs:
+    if n_shards == 1 and local_epochs and not state_path:
+        weights = {s.model_id: init_params(s) for s in specs}
         try:
             bc = sc.broadcast(pickle.dumps({"specs": specs, "weights": weights}))
             out = prepared.mapInPandas(_local_fn(bc, group_of, record_loss), LOCAL_SCHEMA).collect()
@@ -458,18 +549,24 @@ def train(rows: DataFrame, specs: list[ModelSpec], shard_rows: int = SHARD_ROWS,
             weights[mid] = _unflat(np.frombuffer(r["vec"], dtype=np.float64).copy(), weights[mid])
             history += [(mid, e, n, v) for e, n, v in pickle.loads(r["history"])]
         return TrainResult(specs, weights, history)
+    state = TrainingState(spark, state_path) if state_path else None
+    done, weights, history = state.last(specs) if state else (0, {s.model_id: init_params(s) for s in specs}, [])
     try:
-        for p in range(max_epochs + 1):
+        for p in range(done, max_epochs + 1):
             todo = {}
             for s in specs:
-                train_now = p < s.epochs
+                step_now = p < s.epochs and s.batch_size is None
                 eval_now = record_loss and 1 <= p <= s.epochs
-                if train_now or eval_now:
-                    todo[s.model_id] = (train_now, eval_now)
-            if not todo:
-                break
-            parts = _run_pass(prepared, group_of, n_shards, p, specs, weights, todo)
-            _combine(specs, weights, history, parts, p, todo)
+                if step_now or eval_now:
+                    todo[s.model_id] = (step_now, eval_now)
+            if todo:
+                parts = _run_pass(prepared, group_of, n_shards, specs, weights, todo)
+                _combine(specs, weights, history, parts, p, todo)
+            moving = [s for s in specs if p < s.epochs and s.batch_size is not None]
+            if moving:
+                _visit_shards(prepared, group_of, n_shards, p, moving, weights, on_visit)
+            if state and p < max_epochs:
+                state.write(p + 1, specs, weights, history)
     finally:
         prepared.unpersist()
     return TrainResult(specs, weights, history)
@@ -530,7 +627,7 @@ def minimise(rows: DataFrame, specs: list[ModelSpec], tolerance: float = 1e-4,
     try:
         while todo:
             trials = {m: _unflat(descents[m].trial, weights[m]) for m in todo}
-            told = _run_pass(prepared, group_of, n_shards, 0, specs, trials, todo)
+            told = _run_pass(prepared, group_of, n_shards, specs, trials, todo)
             for r in told:
                 m, n = r["model_id"], r["n_train"]
                 if n:
@@ -567,14 +664,11 @@ def _combine(specs, weights, history, parts, p, todo) -> None:
             if nb > 0:
                 history.append((mid, p - 1, set_b, lb / nb))
         if train_now and vec is not None and n > 0:
-            if spec.batch_size is None:
-                g = _unflat(vec / n, weights[mid])
-                if spec.l2:
-                    g = [ga + spec.l2 * w if i % 2 == 0 else ga
-                         for i, (ga, w) in enumerate(zip(g, weights[mid]))]
-                weights[mid] = [w - step_size(spec, p) * ga for w, ga in zip(weights[mid], g)]
-            else:
-                weights[mid] = _unflat(vec / n, weights[mid])
+            g = _unflat(vec / n, weights[mid])
+            if spec.l2:
+                g = [ga + spec.l2 * w if i % 2 == 0 else ga
+                     for i, (ga, w) in enumerate(zip(g, weights[mid]))]
+            weights[mid] = [w - step_size(spec, p) * ga for w, ga in zip(weights[mid], g)]
 
 
 def score(rows: DataFrame, result: TrainResult, model_ids: list[int] | None = None,

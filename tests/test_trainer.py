@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from foldwise.operators.trainer import REFIT, ModelSpec, gradients, init_params, step_size, train
+from foldwise.operators.trainer import REFIT, ModelSpec, gradients, init_params, run_shard, shard_order, step_size, train
 
 
 def _rows(spark, X, y, hold=None, inner=None):
@@ -174,3 +174,57 @@ def test_l2_logistic_fits_reach_their_optimum(spark, n_classes):
             assert max(np.abs(g).max() for g in slopes) <= 1.01e-4
     norms = [np.linalg.norm(one.weights[s.model_id][0]) for s in specs]
     assert norms[0] < norms[1] < norms[2]
+
+
+def _serial_blocks(spec, rows, n_shards, shard_of):
+    """The same batches in one process: every epoch over all shards in the model's order."""
+    X, y = np.stack(rows.features), rows.target.to_numpy()
+    params = init_params(spec)
+    for epoch in range(spec.epochs):
+        moments = None
+        for shard in shard_order(spec, epoch, n_shards):
+            own = (shard_of == shard) & (rows.hold != spec.outer).to_numpy()
+            params, moments = run_shard(spec, params, moments, X[own], y[own], rows.row_id.to_numpy()[own], epoch, shard)
+    return params
+
+
+def test_models_visit_the_shards_in_turn(spark):
+    from pyspark.sql import functions as F
+
+    rows = _random_problem(spark)
+    n_shards = 5
+    table = rows.withColumn("shard", F.pmod(F.xxhash64("row_id", F.lit(0)), F.lit(n_shards))).toPandas()
+    specs = [ModelSpec(0, [4, 6, 1], "logistic", 3, 0.1, 7, optimizer="adam", outer=0),
+             ModelSpec(1, [4, 1], "logistic", 4, 0.1, 7, optimizer="momentum", momentum=0.5, outer=1),
+             ModelSpec(2, [4, 3, 1], "logistic", 2, 0.1, 7, outer=2)]
+    result = train(rows, specs, shard_rows=12)
+    for spec in specs:
+        for a, b in zip(result.weights[spec.model_id], _serial_blocks(spec, table, n_shards, table.shard.to_numpy())):
+            assert np.allclose(a, b, atol=1e-12)
+    assert {(m, e) for m, e, _, _ in result.history} == {(s.model_id, e) for s in specs for e in range(s.epochs)}
+
+
+def test_stopped_training_goes_on_from_the_last_written_epoch(spark, tmp_path):
+    class Stop(Exception):
+        pass
+
+    def stop(epoch, visit):
+        if (epoch, visit) == (2, 1):
+            raise Stop
+
+    rows = _random_problem(spark)
+    specs = [ModelSpec(0, [4, 6, 1], "logistic", 4, 0.1, 7, optimizer="adam", outer=0),
+             ModelSpec(1, [4, 1], "logistic", 4, 0.1, None, outer=0)]
+    path = str(tmp_path / "state")
+    straight = train(rows, specs, min_shards=3)
+    with pytest.raises(Stop):
+        train(rows, specs, min_shards=3, state_path=path, on_visit=stop)
+    visited = []
+    resumed = train(rows, specs, min_shards=3, state_path=path, on_visit=lambda *at: visited.append(at))
+    assert visited == [(e, v) for e in (2, 3) for v in range(3)]
+    for m in (0, 1):
+        for a, b in zip(straight.weights[m], resumed.weights[m]):
+            assert np.allclose(a, b, atol=1e-12)
+    assert sorted(resumed.history) == sorted(straight.history)
+    with pytest.raises(ValueError):
+        train(rows, [ModelSpec(0, [4, 1], "logistic", 4, 0.3, 7, outer=0)], state_path=path)
