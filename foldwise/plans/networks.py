@@ -254,8 +254,8 @@ def mlp_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DECAY = ("linear", 0.1, 0.001, 50)
 # Adam moves every weight by about the step, whatever the gradient: at 0.1 the first steps leave all
-# ReLU units of these networks at zero for good. It takes a tenth of the schedule.
-ADAM_DECAY = ("linear", 0.01, 0.0001, 50)
+# ReLU units of most networks at zero for good, and a tenth of the schedule shows what they can do.
+ADAM_DECAYS = (DECAY, ("linear", 0.01, 0.0001, 50))
 
 
 def _candidate_specs(spark: SparkSession, data_dir: str, where, width: int, n_classes: int = 10, decay=DECAY):
@@ -274,27 +274,32 @@ def _candidate_specs(spark: SparkSession, data_dir: str, where, width: int, n_cl
     return out
 
 
-def _optimizer_job(spark: SparkSession, data_dir: str, optimizer: str, decay=DECAY) -> DataFrame:
+def _optimizer_job(spark: SparkSession, data_dir: str, optimizer: str, decays=(DECAY,)) -> DataFrame:
     data = train_test_copy(_handwriting_split(spark, data_dir)).persist()
-    cands = _candidate_specs(spark, data_dir, F.col("optimizer") == optimizer, D.HANDWRITING_PIXELS, decay=decay)
     specs, name_of = [], {}
-    for i, (c, layers, step, batch, epochs, kw) in enumerate(cands):
-        specs.append(_net_spec(layers, "softmax", epochs, step, batch, model_id=i, outer=0, **kw))
-        name_of[i] = int(c["candidate_id"])
+    for decay in decays:
+        for c, layers, step, batch, epochs, kw in _candidate_specs(
+            spark, data_dir, F.col("optimizer") == optimizer, D.HANDWRITING_PIXELS, decay=decay
+        ):
+            name_of[len(specs)] = (float(decay[1]), int(c["candidate_id"]))
+            specs.append(_net_spec(layers, "softmax", epochs, step, batch, model_id=len(specs), outer=0, **kw))
     result = train(data, specs, record_loss=False)
-    return _predictions(data, result, name_of, "candidate_id", "long")
+    found = _predictions(data, result, {m: m for m in name_of}, "model", "int")
+    names = F.create_map(*[x for m, (step, c) in name_of.items()
+                           for x in (F.lit(m), F.struct(F.lit(step).alias("first_step"), F.lit(c).cast("long").alias("candidate_id")))])
+    return found.select(names[F.col("model")].alias("name"), "image_id", "prediction").select("name.*", "image_id", "prediction")
 
 
 def mlp_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deep ten-class network per momentum candidate: v = mu v + g, w = w - eta v, with v
     cleared every epoch and eta falling linearly from 0.1 to 0.001 over 50 epochs."""
-    return _optimizer_job(spark, data_dir, "momentum")
+    return _optimizer_job(spark, data_dir, "momentum").drop("first_step")
 
 
 def mlp_adam(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deep ten-class network per Adam candidate (bias-corrected, eps 1e-8, state cleared every
-    epoch, step falling linearly from 0.01 to 0.0001 over 50 epochs)."""
-    return _optimizer_job(spark, data_dir, "adam", ADAM_DECAY)
+    epoch), with a step falling linearly over 50 epochs from 0.1 and from a tenth of that."""
+    return _optimizer_job(spark, data_dir, "adam", ADAM_DECAYS)
 
 
 # ---- nested searches ----

@@ -10,7 +10,7 @@ from foldwise.functions.columns import argmax_first, threshold_prediction
 from foldwise.operators import metrics as M
 from foldwise.session import data_tag, work_path
 from foldwise.sources.sinks import write_partitioned
-from foldwise.sources.tables import FOLD_SCORES, MAIL, read_table
+from foldwise.sources.tables import FOLD_SCORES, MAIL, MAIL_SCORES, read_table
 
 def _key() -> list:
     """Group key of every per-fold result, with fixed types."""
@@ -109,9 +109,14 @@ def argmax_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select(F.col("score_id").cast("long"), argmax_first("scores").alias("prediction"))
 
 
+def all_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of both score tables."""
+    return read_table(spark, data_dir, FOLD_SCORES).unionByName(read_table(spark, data_dir, MAIL_SCORES))
+
+
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each final held-out mail prediction next to the true label of the message it scored."""
-    s = M.latest_scores(read_table(spark, data_dir, FOLD_SCORES).where(F.col("data_set") == "mail"))
+    s = M.latest_scores(all_scores(spark, data_dir).where(F.col("data_set") == "mail"))
     truth = read_table(spark, data_dir, MAIL).select(
         F.col("mail_id").alias("row_id"), F.col("is_spam").cast("int").alias("truth")
     )
@@ -289,7 +294,7 @@ WITH latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY study_id, fold_id, algorithm, row_id
                                  ORDER BY scored_at DESC, score_id DESC) AS rn
-    FROM fold_scores WHERE data_set = 'mail') WHERE rn = 1
+    FROM (SELECT * FROM fold_scores UNION ALL BY NAME SELECT * FROM mail_scores) WHERE data_set = 'mail') WHERE rn = 1
 ), p AS (
   SELECT l.study_id, l.fold_id, l.algorithm, l.row_id,
          CASE WHEN l.scores[1] IS NULL OR lower(CAST(l.scores[1] AS VARCHAR)) LIKE '%nan' THEN NULL

@@ -13,6 +13,7 @@ CANDIDATES = "candidates"
 NET_LAYERS = "net_layers"
 TRAINING_LOG = "training_log"
 FOLD_SCORES = "fold_scores"
+MAIL_SCORES = "mail_scores"
 
 
 def table_path(data_dir: str, name: str) -> str:

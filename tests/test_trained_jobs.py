@@ -91,7 +91,7 @@ def test_regression_networks_beat_the_training_mean(spark, mid_dir):
 
 
 @pytest.mark.parametrize("job,key", [
-    (networks.mlp_multiclass, "network"), (networks.mlp_momentum, "candidate_id"), (networks.mlp_adam, "candidate_id"),
+    (networks.mlp_multiclass, "network"), (networks.mlp_momentum, "candidate_id"),
 ])
 def test_image_networks_are_right_on_more_than_half_the_test_images(spark, mid_dir, job, key):
     labels = datasets.valid_handwriting(spark, mid_dir).where("split = 'test'").toPandas().set_index("row_id").label
@@ -100,6 +100,15 @@ def test_image_networks_are_right_on_more_than_half_the_test_images(spark, mid_d
         assert (labels.loc[found.image_id].to_numpy() == found.prediction).mean() > 0.5, name
 
 
+def test_adam_learns_with_a_tenth_of_the_step(spark, mid_dir):
+    labels = datasets.valid_handwriting(spark, mid_dir).where("split = 'test'").toPandas().set_index("row_id").label
+    found = networks.mlp_adam(spark, mid_dir).toPandas()
+    assert set(found.first_step) == {0.1, 0.01} and found.groupby("candidate_id").first_step.nunique().eq(2).all()
+    for name, own in found.groupby(["first_step", "candidate_id"]):
+        assert sorted(own.image_id) == sorted(labels.index), name
+        assert name[0] == 0.1 or (labels.loc[own.image_id].to_numpy() == own.prediction).mean() > 0.5, name
+
+
 def test_depth_search_chooses_the_least_loss_of_each_fold(spark, mid_dir, digits):
     for fold, found in networks.mlp_depth_search(spark, mid_dir).toPandas().groupby("fold_id"):
         found = found.sort_values(["validation_loss", "param_number"])
