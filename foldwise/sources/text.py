@@ -7,6 +7,8 @@ pass over the files; at scale, pass ``schema`` to skip it.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,3 +78,27 @@ def scan_with_header(
     else:
         df = reader.option("inferSchema", "true").csv(path)
     return _repartition_if_compressed(spark, df, path)
+
+
+@dataclass
+class LabelledText:
+    """How a labelled data set is written: its file or folder, separator, whether each file starts with a
+    line of names, and the position of the label (from 0, or from the end if negative)."""
+
+    name: str
+    path: str
+    sep: str
+    header: bool
+    label_at: int
+
+
+def load_labelled(spark: SparkSession, spec: LabelledText) -> DataFrame:
+    """One row per line: data_set, label and features, all other numeric columns in file order. Text
+    columns, and the empty one after a separator at the end of each line, are dropped; nothing is scaled
+    or filtered. A feature without a value is null."""
+    read = scan_with_header if spec.header else scan_headerless
+    table = read(spark, spec.path, spec.sep)
+    label = table.columns[spec.label_at]
+    numeric = [f.name for f in table.schema.fields if isinstance(f.dataType, T.NumericType) and f.name != label]
+    columns = [F.col(f"`{c}`").cast("double") for c in (label, *numeric)]
+    return table.select(F.lit(spec.name).alias("data_set"), columns[0].alias("label"), F.array(*columns[1:]).alias("features"))

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "digit_scans", "handwriting", "mail_messages", "fire_records", "airfoil_tests",
-    "candidates", "net_layers", "training_log", "fold_scores",
+    "candidates", "net_layers", "training_log", "fold_scores", "mail_scores",
 ]
 
 
