@@ -7,7 +7,7 @@ import pytest
 
 from foldwise.operators.grids import product, setting, union
 from foldwise.operators.ranking import area_under_curve, curve_points
-from foldwise.plans.evaluation import expand_search_grids, unfinished_fits
+from foldwise.plans.evaluation import expand_search_grids, leaked_scores, unfinished_fits
 from foldwise.sources.text import LabelledText, load_labelled
 
 
@@ -81,3 +81,34 @@ def test_one_loader_reads_every_format(spark, tmp_path, lines, spec, want):
     path.write_text("\n".join(lines) + "\n")
     got = load_labelled(spark, LabelledText("set", str(path), *spec)).collect()
     assert sorted((r.label, r.features) for r in got) == want and {r.data_set for r in got} == {"set"}
+
+
+def test_copies_in_other_folds_leak(spark):
+    messages = spark.createDataFrame([(1, 0.5, None), (2, 0.5, None), (3, 0.5, None), (4, 0.5, 1), (5, 7.0, 1), (6, 7.0, 1)],
+                                     "mail_id long, w double, is_spam int")
+    rows = [(1, "a", f, m) for f, m in ((0, 1), (0, 2), (1, 3), (1, 4), (2, 5), (2, 6), (2, 9))] + [(1, "b", 0, 1), (1, "b", 1, 1)]
+    got = leaked_scores(spark.createDataFrame(rows, "study_id long, algorithm string, fold_id int, row_id long"), messages)
+    assert sorted((r.algorithm, r.fold_id, r.row_id) for r in got.where("leaked").collect()) == [("a", 0, 1), ("a", 0, 2), ("a", 1, 3)]
+    assert got.count() == 8
+
+
+def test_every_step_of_a_lasso_path_is_optimal(spark, mid_dir):
+    from foldwise.plans.penalized import lasso_paths, regression_copies
+    from foldwise.operators.crossval import outer_folds
+    from foldwise.sources.datasets import valid_airfoil
+
+    got = lasso_paths(spark, mid_dir).toPandas()
+    assert len(got) == 600
+    rows = regression_copies(outer_folds(valid_airfoil(spark, mid_dir)), k_inner=1, population=True).where("copy_id = 2").toPandas()
+    known, test = rows[rows.inner == 0], rows[rows.inner == -1]
+    X, y = np.stack(known.features), known.target.to_numpy()
+    for r in got[(got.data_set == "airfoil") & (got.fold_id == 2)].itertuples():
+        w = np.array(r.coefficients)
+        slope = X.T @ (y - X @ w) / len(y)
+        # At the minimum the slope equals the penalty where a weight is not 0, and is within it elsewhere.
+        assert np.allclose(slope[w != 0], r.penalty * np.sign(w[w != 0]), atol=1e-6) and (abs(slope) <= r.penalty + 1e-6).all()
+        assert r.test_mse == pytest.approx(((test.target - np.stack(test.features) @ w) ** 2).mean())
+    for _, path in got.groupby(["data_set", "fold_id"]):
+        path = path.sort_values("step")
+        assert path.penalty.iloc[-1] == pytest.approx(path.penalty.iloc[0] / 1000) and not any(path.coefficients.iloc[0])
+        assert (np.diff([np.abs(w).sum() for w in path.coefficients]) > -1e-4).all()
