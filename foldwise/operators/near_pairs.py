@@ -6,8 +6,8 @@ in the cell of pivot q if d(x, q) - d(x, p) <= 2 r, so it visits the blocks of t
 Visitors come to a block in bounded groups, each of which gets a copy of the block. What is shuffled
 thus grows with the visits, not with the square of the rows.
 
-Rows carry a context, and are only compared within it. A small context is one block; a hot one is cut
-into as many as it needs.
+Rows carry a context, and are only compared within it. A small context is one cell, a hot one is cut into
+as many as it needs.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 1024
 # Pivots are held by every task. More rows than this many blocks only make cells of several blocks.
 MAX_PIVOTS = 4096
+# Only contexts with more than one row in so many get several cells. There are at most that many of them,
+# so every task can know them.
+MAX_LARGE = 10_000
 _BLOCK = ["ctx", "cell", "block"]
 _HOME = "ctx string, id long, features array<double>, cell int, cells array<int>, gaps array<double>"
 
@@ -43,8 +46,11 @@ class Cells:
     def __init__(self, rows: DataFrame, path: str, block_rows: int = BLOCK_ROWS):
         spark, self.path, self.block_rows = rows.sparkSession, path, block_rows
         rows = rows.select(F.col("ctx").cast("string").alias("ctx"), F.col("id").cast("long").alias("id"), "features")
-        large = rows.groupBy("ctx").agg(F.count(F.lit(1)).alias("n")).select("ctx", (F.col("n") > block_rows).alias("large"))
-        rows = rows.join(large, "ctx")
+        rows = rows.where("ctx IS NOT NULL")
+        counts = rows.groupBy("ctx").agg(F.count(F.lit(1)).alias("n"))
+        least = max(block_rows, (counts.agg(F.sum("n")).first()[0] or 0) // MAX_LARGE)
+        large = counts.where(F.col("n") > least).select("ctx", F.lit(True).alias("large"))
+        rows = rows.join(F.broadcast(large), "ctx", "left").fillna(False, "large")
         n_large = rows.where("large").count()
         n_pivots = min(MAX_PIVOTS, -(-n_large // block_rows))
         sample = rows.where("large").orderBy(F.xxhash64("id"), "id").limit(n_pivots).select("features")
@@ -69,7 +75,7 @@ class Cells:
         settled.write.parquet(f"{path}/cells")
         settled = spark.read.parquet(f"{path}/cells")
         sizes = settled.groupBy("ctx", "cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
-        self.sizes = sizes.persist()
+        self.sizes = sizes
         home = settled.join(self.sizes, ["ctx", "cell"])
         self.home = home.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).drop("blocks")
 
