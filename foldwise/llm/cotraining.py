@@ -1,9 +1,12 @@
 """Document quality by co-training: a content view and a metadata view teach each other.
 
 The content view sees a document's words and marks, the metadata view its source, language and
-layout figures. In each round both are fitted, and what one is sure of among unlabelled documents
-becomes a label for the other. A last regression on held-out labels calibrates both scores and
-combines them.
+layout figures. In each round both are fitted and score every unlabelled document, and what one is
+sure of becomes a label for the other. A last regression on held-out labels calibrates both scores
+and combines them.
+
+Without documents, or without labels of both classes, there is nothing to learn: every document gets
+the class that the labels have, or 1. Repeated rows are scored alike.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,18 +22,19 @@ from foldwise.llm.features import fit_linear, in_hash_order, probability, with_s
 from foldwise.llm.tables import stored
 from foldwise.sources.tables import read_table
 
-# Documents that the views are fitted on: labelled ones (a quarter is held out for calibration) and
-# unlabelled ones that they can label for each other.
+# Labelled documents that the views are fitted on; a quarter of them is held out for calibration.
 MAX_LABELLED = 16_000
-MAX_UNLABELLED = 16_000
+# About so many of the documents that one view is sure of are drawn, by hash, to teach the other.
+MAX_TAUGHT = 16_000
 ROUNDS = 3
 # How sure a view must be to label a document for the other.
 CONFIDENCE = 0.95
-VOCABULARY = 20_000
-MIN_TEXTS = 5
 PENALTY = 1e-4
-# Slots for source and language.
+# Slots for words and marks, and for source and language.
+WORD_SLOTS = 1 << 16
 CATEGORY_SLOTS = 1 << 12
+# Parts of a training sample; so few are summed in one stage per step.
+FIT_PARTS = 4
 _LAYOUT = ["log_chars", "log_tokens", "chars_per_token", "chars_per_line", "different_share", "end_marks"]
 
 
@@ -50,7 +54,6 @@ def _layout(text: Column, tokens: Column) -> list[Column]:
 class QualityModel:
     """Both fitted views and how their scores combine; a constant where labels have one class."""
 
-    vocabulary: CountVectorizerModel | None = None
     content: LogisticRegressionModel | None = None
     metadata: LogisticRegressionModel | None = None
     mix: tuple[float, float, float] = (0.0, 0.0, 0.0)
@@ -63,7 +66,7 @@ class QualityModel:
         if self.content is None:
             return docs.select(*names, F.lit(self.constant).alias("quality_score"))
         rows = _views(docs.select(F.struct(*names).alias("row"), *_inputs(text, categories)))
-        rows = with_score(self.vocabulary.transform(rows), self.content, "counts", "by_content")
+        rows = with_score(rows, self.content, "words", "by_content")
         rows = with_score(rows, self.metadata, "about", "by_metadata")
         a, b, c = self.mix
         score = probability(F.col("by_content") * a + F.col("by_metadata") * b + c)
@@ -76,10 +79,12 @@ def _inputs(text: str, categories: tuple[str, ...]) -> list[Column]:
 
 
 def _views(rows: DataFrame) -> DataFrame:
-    """Adds the metadata view (about) to rows with text, tokens and facts."""
+    """Adds the content view (words) and the metadata view (about) to rows with text, tokens and facts."""
     rows = rows.select("*", *_layout(F.col("text"), F.col("tokens"))).drop("text")
+    rows = HashingTF(inputCol="tokens", outputCol="words", numFeatures=WORD_SLOTS, binary=True).transform(rows)
     rows = HashingTF(inputCol="facts", outputCol="slots", numFeatures=CATEGORY_SLOTS).transform(rows)
-    return VectorAssembler(inputCols=[*_LAYOUT, "slots"], outputCol="about").transform(rows).drop("slots", "facts", *_LAYOUT)
+    rows = VectorAssembler(inputCols=[*_LAYOUT, "slots"], outputCol="about").transform(rows)
+    return rows.drop("tokens", "slots", "facts", *_LAYOUT)
 
 
 def fit_quality(
@@ -90,45 +95,46 @@ def fit_quality(
     text: str = "text",
     categories: tuple[str, ...] = ("source", "lang"),
 ) -> QualityModel:
-    """Fits both views to bounded samples of ``docs``: those that ``labels`` rates 0 or 1, and
-    others without a label. Where the labels have only one class, every score is that class."""
+    """Fits both views to a bounded sample of the ``docs`` that ``labels`` rates 0 or 1, and to what
+    they teach each other about all other ``docs``."""
     rated = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(label).cast("double").alias("label"))
     rated = in_hash_order(rated, "id", MAX_LABELLED)
-    others = docs.select(F.col(doc_id).alias("id")).join(labels.select(F.col(doc_id).alias("id")), "id", "left_anti")
-    others = in_hash_order(others, "id", MAX_UNLABELLED).withColumn("label", F.lit(None).cast("double"))
-    chosen = stored(rated.unionByName(others), "quality_sample")
-    rows = docs.select(F.col(doc_id).alias("id"), *_inputs(text, categories)).join(chosen, "id")
-    rows = stored(_views(rows), "quality_texts")
-    n = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
-    classes = [c for c in (0.0, 1.0) if n.get(c)]
+    rows = docs.select(F.col(doc_id).alias("id"), *_inputs(text, categories)).join(F.broadcast(rated), "id", "left")
+    # Where a row stands in the order in which documents are drawn, from 0 to 1.
+    place = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 40)) / (1 << 40)
+    rows = stored(_views(rows.withColumn("place", place)).withColumn("held_out", _held_out()).drop("id"), "quality_views")
+    labelled = stored(rows.where("label IS NOT NULL").repartition(FIT_PARTS), "quality_labelled")
+    classes = [r.label for r in labelled.select("label").distinct().collect()]
     if len(classes) < 2:
         return QualityModel(constant=classes[0] if classes else 1.0)
-    vocabulary = CountVectorizer(
-        inputCol="tokens", outputCol="counts", vocabSize=VOCABULARY, minDF=MIN_TEXTS if sum(n.values()) > 100 else 1, binary=True
-    ).fit(rows)
-    held_out = F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(4)) == 0
-    rows = vocabulary.transform(rows).select("label", "counts", "about", held_out.alias("held_out"))
-    rows = stored(rows, "quality_views")
-    learn = rows.where("label IS NULL OR NOT held_out")
-    for_content = for_metadata = learn.withColumn("lesson", F.col("label"))
-    for _ in range(ROUNDS):
-        content = fit_linear(for_content.where("lesson IS NOT NULL"), "counts", "lesson", PENALTY)
-        metadata = fit_linear(for_metadata.where("lesson IS NOT NULL"), "about", "lesson", PENALTY)
-        for_metadata = with_score(learn, content, "counts", "score").withColumn("lesson", _lesson())
-        for_content = with_score(learn, metadata, "about", "score").withColumn("lesson", _lesson())
-    tested = rows.where("label IS NOT NULL AND held_out")
-    if tested.select("label").distinct().count() < 2:
-        tested = rows.where("label IS NOT NULL")
-    tested = with_score(with_score(tested, content, "counts", "by_content"), metadata, "about", "by_metadata")
+    learn, tested = labelled.where("NOT held_out"), labelled.where("held_out")
+    if learn.select("label").distinct().count() < 2 or tested.select("label").distinct().count() < 2:
+        learn = tested = labelled
+    content, metadata = fit_linear(learn, "words", "label", PENALTY), fit_linear(learn, "about", "label", PENALTY)
+    others = rows.where("label IS NULL").drop("label")
+    for _ in range(ROUNDS - 1):
+        by_content, by_metadata = _taught(others, content, "words"), _taught(others, metadata, "about")
+        content = fit_linear(learn.unionByName(by_metadata).coalesce(FIT_PARTS), "words", "label", PENALTY)
+        metadata = fit_linear(learn.unionByName(by_content).coalesce(FIT_PARTS), "about", "label", PENALTY)
+    tested = with_score(with_score(tested, content, "words", "by_content"), metadata, "about", "by_metadata")
     both = VectorAssembler(inputCols=["by_content", "by_metadata"], outputCol="scores").transform(tested)
     mix = fit_linear(both, "scores", "label", 1e-3)
-    return QualityModel(vocabulary, content, metadata, (*map(float, mix.coefficients), float(mix.intercept)))
+    return QualityModel(content, metadata, (*map(float, mix.coefficients), float(mix.intercept)))
+
+
+def _held_out() -> Column:
+    return F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(4)) == 0
 
 
-def _lesson() -> Column:
-    """A document's own label, or what the other view is sure of."""
+def _taught(others: DataFrame, view: LogisticRegressionModel, features: str) -> DataFrame:
+    """Unlabelled documents with the label that ``view`` is sure of: about MAX_TAUGHT, drawn evenly from
+    all such documents."""
     p = probability(F.col("score"))
-    return F.coalesce("label", F.when(p >= CONFIDENCE, 1.0).when(p <= 1 - CONFIDENCE, 0.0))
+    lesson = F.when(p >= CONFIDENCE, 1.0).when(p <= 1 - CONFIDENCE, 0.0)
+    n_sure = with_score(others.select(features), view, features, "score").where(lesson.isNotNull()).count()
+    drawn = others.where(F.col("place") * n_sure < MAX_TAUGHT)
+    taught = with_score(drawn, view, features, "score").withColumn("label", lesson).where("label IS NOT NULL").drop("score")
+    return stored(taught.repartition(FIT_PARTS), "quality_lessons")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Fits end when the mean loss settles within this share of its first value, far below the most steps.
+TOLERANCE = 1e-3
+MAX_STEPS = 1000
+
 
 def words(text: str | Column) -> Column:
     """Runs of letters and digits in lower case; a null text has none."""
@@ -33,11 +37,12 @@ def in_hash_order(rows: DataFrame, key: str, n: int) -> DataFrame:
 def fit_linear(
     rows: DataFrame, features: str, label: str, penalty: float, few_features: bool = False
 ) -> LogisticRegressionModel:
-    """Logistic regression whose model only adds the linear score to what it transforms;
-    ``few_features`` penalises absolute instead of squared weights, so that most become zero."""
+    """Logistic regression, fitted until its loss settles, whose model only adds the linear score to what
+    it transforms; ``few_features`` penalises absolute instead of squared weights, so that most become
+    zero, and takes at most 60 steps."""
+    steps = {"maxIter": 60} if few_features else {"maxIter": MAX_STEPS, "tol": TOLERANCE}
     learner = LogisticRegression(
-        featuresCol=features, labelCol=label, regParam=penalty, elasticNetParam=float(few_features),
-        standardization=False, maxIter=60 if few_features else 30,
+        featuresCol=features, labelCol=label, regParam=penalty, elasticNetParam=float(few_features), standardization=False, **steps
     )
     return learner.fit(rows).setPredictionCol("").setProbabilityCol("")
 

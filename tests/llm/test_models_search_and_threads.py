@@ -6,6 +6,7 @@ All texts, insults and messages are made up for these tests.
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from foldwise.llm import cotraining, onebit_search, quotations, severity
 
@@ -80,6 +81,28 @@ def test_quality_is_learned_from_few_labels(spark):
     assert np.mean([(r.quality_score >= 0.5) == (r.quality == 1) for r in scored if 120 <= r.doc_id < 600]) > 0.95
     unlabelled = cotraining.fit_quality(docs, docs.limit(0))
     assert {r.quality_score for r in unlabelled.score(docs).collect()} == {1.0}
+    nothing = cotraining.fit_quality(docs.limit(0), docs.select("doc_id", "quality"))
+    assert nothing.score(docs.limit(0)).count() == 0
+
+
+def test_views_teach_each_other_beyond_the_labels(spark, monkeypatch):
+    """Labelled texts of one site only; what marks bad texts elsewhere is learned from the other view."""
+    monkeypatch.setattr(cotraining, "MAX_TAUGHT", 200)
+    rng = random.Random(3)
+    rows = []
+    for i in range(1200):
+        good = i % 2
+        known = i < 300 or i % 3 == 0
+        own = ("fine" if good else "spammy") if known else ("neat" if good else "junky")
+        text = " ".join([own] * 2 + [f"w{rng.randint(0, 50)}" for _ in range(12)])
+        rows.append((i, text, f"site{good}", "en", good))
+    rows.append((5000, "long " * 200_000, "site1", "en", 1))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, quality_score string, quality int")
+    model = cotraining.fit_quality(docs, docs.where("doc_id < 300").select("doc_id", "quality"), categories=("source",))
+    elsewhere = docs.withColumn("source", F.lit("unseen")).where("doc_id BETWEEN 300 AND 1199 AND doc_id % 3 > 0")
+    scored = model.score(elsewhere).collect()
+    assert len(scored) == 600
+    assert np.mean([(r.quality_score >= 0.5) == (r.quality == 1) for r in scored]) > 0.95
 
 
 def test_replies_follow_what_they_quote(spark):
