@@ -100,7 +100,7 @@ def test_views_teach_each_other_beyond_the_labels(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, quality_score string, quality int")
     model = cotraining.fit_quality(docs, docs.where("doc_id < 300").select("doc_id", "quality"), categories=("source",))
     elsewhere = docs.withColumn("source", F.lit("unseen")).where("doc_id BETWEEN 300 AND 1199 AND doc_id % 3 > 0")
-    scored = model.score(elsewhere).collect()
+    scored = model.score(elsewhere, categories=("source",)).collect()
     assert len(scored) == 600
     assert np.mean([(r.quality_score >= 0.5) == (r.quality == 1) for r in scored]) > 0.95
 
