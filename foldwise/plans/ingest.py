@@ -19,7 +19,7 @@ from foldwise.operators import metrics as M
 from foldwise.session import data_tag, work_path
 from foldwise.sources import datasets as D
 from foldwise.sources.sinks import write_table
-from foldwise.sources.tables import FOLD_SCORES, TRAINING_LOG, read_table, stream_table
+from foldwise.sources.tables import FOLD_SCORES, TRAINING_LOG, read_table, stream_folders, stream_table
 
 
 def write_with_quarantine(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -136,16 +136,16 @@ def _stage_history(batch: DataFrame) -> DataFrame:
 
 def stage_stream(spark: SparkSession, data_dir: str, table: str, base: str, transform) -> DataFrame:
     """Run a checkpointed file stream over one input table until all available input is
-    processed, writing each micro-batch to ``<base>/staged/batch=<id>``; returns the staged rows."""
+    processed, writing each micro-batch under its own id below ``base``; returns the staged rows."""
     stream = stream_table(spark, data_dir, table)
-    staged_path = base + "/staged"
+    staged_path, checkpoint = stream_folders(spark, data_dir, table, base)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         transform(batch).write.mode("overwrite").parquet(f"{staged_path}/batch={batch_id}")
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", base + "/checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )

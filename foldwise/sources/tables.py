@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DIGITS = "digit_scans"
 HANDWRITING = "handwriting"
@@ -46,3 +48,23 @@ def stream_table(
     if single_file:
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)
+
+
+def stream_folders(spark: SparkSession, data_dir: str, name: str, base: str) -> tuple[str, str]:
+    """Folders below ``base`` for the output and the checkpoint of a stream over one table.
+
+    They stay the same while files are only added to the table. A stream never reads a path twice, so once
+    a file that it may have read was rewritten or removed, new folders make it start afresh. The files
+    are listed in ``<base>/inputs`` before a stream reads them."""
+    files = spark.read.format("binaryFile").load(table_path(data_dir, name)).select("path", "modificationTime", "length")
+    try:
+        known = spark.read.parquet(f"{base}/inputs")
+    except AnalysisException:  # the first run
+        known = spark.createDataFrame([], files.schema).withColumn("version", F.lit(0))
+    version = known.agg(F.max("version")).first()[0] or 0
+    taken = known.where(F.col("version") == version).drop("version")
+    if taken.join(files, files.columns, "left_anti").limit(1).count():
+        version, taken = version + 1, taken.limit(0)
+    new = files.join(taken, files.columns, "left_anti").withColumn("version", F.lit(version))
+    new.write.mode("append").parquet(f"{base}/inputs")
+    return f"{base}/staged/version={version}", f"{base}/checkpoint/{version}"

@@ -20,11 +20,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from foldwise.functions.columns import norm_text
 from foldwise.session import data_tag, work_path
-from foldwise.sources.tables import FOLD_SCORES, TRAINING_LOG, stream_table
+from foldwise.sources.tables import FOLD_SCORES, TRAINING_LOG, stream_folders, stream_table
 
 
-def _run_stream(spark: SparkSession, frame: DataFrame, base: str) -> None:
-    staged = base + "/staged"
+def _run_stream(frame: DataFrame, staged: str, checkpoint: str) -> None:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{staged}/batch={batch_id}")
@@ -32,7 +31,7 @@ def _run_stream(spark: SparkSession, frame: DataFrame, base: str) -> None:
     q = (
         frame.writeStream.outputMode("update")
         .foreachBatch(write_batch)
-        .option("checkpointLocation", base + "/checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
@@ -85,8 +84,9 @@ def stream_best_epoch(spark: SparkSession, data_dir: str, out_path: str | None =
     updates = rows.groupBy("run_id").applyInPandasWithState(
         _best_epoch_update, BEST_EPOCH_OUT, BEST_EPOCH_STATE, "update", GroupStateTimeout.NoTimeout
     )
-    _run_stream(spark, updates, base)
-    out = spark.read.parquet(base + "/staged")
+    staged, checkpoint = stream_folders(spark, data_dir, TRAINING_LOG, base)
+    _run_stream(updates, staged, checkpoint)
+    out = spark.read.parquet(staged)
     latest = Window.partitionBy("run_id").orderBy(F.col("batch").desc())
     return out.withColumn("_r", F.row_number().over(latest)).where("_r = 1").select(
         F.col("run_id").cast("long"), F.col("study_id").cast("long"), F.col("best_epoch").cast("int"),
@@ -150,8 +150,9 @@ def stream_fold_accuracy(spark: SparkSession, data_dir: str, out_path: str | Non
     deltas = rows.groupBy("study_id", "fold_id", "algorithm", "row_id").applyInPandasWithState(
         _score_update, DELTA_OUT, SCORE_STATE, "update", GroupStateTimeout.NoTimeout
     )
-    _run_stream(spark, deltas, base)
-    out = spark.read.parquet(base + "/staged")
+    staged, checkpoint = stream_folders(spark, data_dir, FOLD_SCORES, base)
+    _run_stream(deltas, staged, checkpoint)
+    out = spark.read.parquet(staged)
     totals = out.groupBy("study_id", "data_set", "fold_id", "algorithm").agg(
         F.sum("d_rows").alias("n_rows"), F.sum("d_correct").alias("n_correct")
     )

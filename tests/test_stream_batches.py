@@ -25,3 +25,28 @@ def test_streams_over_part_files_one_file_per_batch(spark, small_dir, tmp_path,
     acc = streams.stream_fold_accuracy(spark, data, out_path=str(tmp_path / "acc"))
     got, ref = compare(acc, scores.ACCURACY_SQL, small_dir)
     assert same_rows(got, ref)
+
+
+def test_streams_start_afresh_when_their_table_was_rewritten(spark, small_dir, tmp_path):
+    path, out = str(tmp_path / "data" / "training_log.parquet"), str(tmp_path / "best")
+    log = spark.read.parquet(f"{small_dir}/training_log.parquet")
+
+    def runs_found():
+        return {r.run_id for r in streams.stream_best_epoch(spark, str(tmp_path / "data"), out_path=out).collect()}
+
+    def runs_in(rows):
+        valid = rows.where("lower(trim(set_name)) = 'validation' AND loss IS NOT NULL AND NOT isnan(loss)")
+        return {r.run_id for r in valid.select("run_id").distinct().collect()}
+
+    def versions():
+        return sorted(p.name for p in (tmp_path / "best" / "staged").iterdir())
+
+    first, second, third = (log.where(f"run_id % 3 = {i}") for i in range(3))
+    first.write.parquet(path)
+    assert runs_found() == runs_in(first)
+    second.write.mode("append").parquet(path)
+    assert runs_found() == runs_in(first.union(second))
+    assert versions() == ["version=0"]
+    third.write.mode("overwrite").parquet(path)
+    assert runs_found() == runs_in(third)
+    assert versions() == ["version=0", "version=1"]
