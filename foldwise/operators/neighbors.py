@@ -18,48 +18,67 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_ROWS = 2048
+# Every row is copied once per block of the other side, so large contexts get blocks of four times as many
+# rows; smaller ones are cut into up to four blocks a side, for enough tasks.
+LARGE_BLOCK = 4
+MIN_BLOCKS = 4
+# Values of a distance matrix, or of a matrix of differences, held at a time.
+CHUNK_VALUES = 4_000_000
 
 
-def _local_topk(k: int, ctx_cols: list[str], label_type: str):
+def _squared_distances(Q: np.ndarray, X: np.ndarray, qi: np.ndarray, ti: np.ndarray) -> np.ndarray:
+    """Of the rows ``qi`` of Q to the rows ``ti`` of X, from exact differences."""
+    step = max(1, CHUNK_VALUES // max(1, Q.shape[1]))
+    parts = [X[ti[s : s + step]] - Q[qi[s : s + step]] for s in range(0, len(qi), step)]
+    return np.concatenate([np.einsum("ij,ij->i", d, d) for d in parts]) if parts else np.zeros(0)
+
+
+def _local_topk(k: int, ctx_cols: list[str]):
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         cols = [*ctx_cols, "query_id", "train_id", "label", "distance"]
         if left.empty or right.empty:
             return pd.DataFrame({c: [] for c in cols})
-        right = right.sort_values("train_id", kind="stable")
         Q = np.stack(left["_qf"].to_numpy()).astype(np.float64)
         X = np.stack(right["_tf"].to_numpy()).astype(np.float64)
         tid = right["train_id"].to_numpy()
-        lab = right["label"].to_numpy()
         qn = np.einsum("ij,ij->i", Q, Q)
         xn = np.einsum("ij,ij->i", X, X)
-        approx = qn[:, None] + xn[None, :] - 2.0 * (Q @ X.T)
-        kk = min(k, X.shape[0])
-        kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-        # The dot-product form can misorder near ties, so it only shortlists candidates;
-        # their distances are then recomputed exactly from the differences.
-        slack = 1e-9 * (qn[:, None] + xn[None, :]) + 1e-12
-        shortlist = approx <= (kth[:, None] + slack)
-        out_q, out_i, out_d = [], [], []
-        for i in range(Q.shape[0]):
-            idx = np.flatnonzero(shortlist[i])
-            diff = X[idx] - Q[i]
-            d2 = np.einsum("ij,ij->i", diff, diff)
-            order = np.lexsort((tid[idx], d2))[:kk]
-            out_q.append(np.full(len(order), i))
-            out_i.append(idx[order])
-            out_d.append(d2[order])
-        qi = np.concatenate(out_q)
-        ti = np.concatenate(out_i)
+        kk = min(k, len(X))
+        groups = None
+        if "_qg" in left:
+            groups = pd.factorize(pd.concat([left["_qg"], right["_tg"]]), use_na_sentinel=False)[0]
+        step = max(1, CHUNK_VALUES // len(X))
+        found = []
+        for s in range(0, len(Q), step):
+            norms = qn[s : s + step, None] + xn[None, :]
+            approx = norms - 2.0 * (Q[s : s + step] @ X.T)
+            if groups is not None:
+                own = groups[: len(Q)][s : s + step, None] == groups[None, len(Q) :]
+                approx[own] = np.inf
+            kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
+            # The dot-product form can misorder near ties, so it only shortlists candidates;
+            # their distances are then recomputed exactly from the differences.
+            shortlist = approx <= kth[:, None] + 1e-9 * norms + 1e-12
+            if groups is not None:
+                shortlist &= ~own
+            qi, ti = np.nonzero(shortlist)
+            qi += s
+            d2 = _squared_distances(Q, X, qi, ti)
+            order = np.lexsort((tid[ti], d2, qi))
+            qi, ti, d2 = qi[order], ti[order], d2[order]
+            nearest = np.arange(len(qi)) - np.searchsorted(qi, qi) < kk
+            found.append((qi[nearest], ti[nearest], d2[nearest]))
+        qi, ti, d2 = (np.concatenate(part) for part in zip(*found, strict=True))
         res = {c: np.repeat(left[c].to_numpy()[:1], len(qi)) for c in ctx_cols}
         res["query_id"] = left["query_id"].to_numpy()[qi]
         res["train_id"] = tid[ti]
-        res["label"] = lab[ti]
-        res["distance"] = np.sqrt(np.concatenate(out_d))
+        res["label"] = right["label"].to_numpy()[ti]
+        res["distance"] = np.sqrt(d2)
         return pd.DataFrame(res)
 
     return run
@@ -71,20 +90,28 @@ def knn_join(
     k: int,
     ctx_cols: Sequence[str] = (),
     block_rows: int = BLOCK_ROWS,
+    apart: str | None = None,
 ) -> DataFrame:
     """The k nearest training rows of every query row, within the same context.
 
     ``queries``: ctx columns, ``query_id`` long, ``features`` array<double>.
     ``train``: ctx columns, ``train_id`` long, ``features`` array<double>, ``label``.
+    ``apart``: a column of both sides; a query then only finds rows with another value of it.
     Returns ctx columns, ``query_id``, ``rank`` (1..k), ``train_id``, ``label``, ``distance``.
     """
     ctx = list(ctx_cols)
     # Fresh column names on each side: both often derive from one scan, and the co-group
     # needs unambiguous attributes.
     q = queries.select(*[F.col(c).alias(c) for c in ctx], F.col("query_id").alias("query_id"),
-                       F.col("features").alias("_qf"))
+                       F.col("features").alias("_qf"), *([F.col(apart).alias("_qg")] if apart else []))
     t = train.select(*[F.col(c).alias(c) for c in ctx], F.col("train_id").alias("train_id"),
-                     F.col("features").alias("_tf"), F.col("label").alias("label"))
+                     F.col("features").alias("_tf"), F.col("label").alias("label"),
+                     *([F.col(apart).alias("_tg")] if apart else []))
+
+    def n_blocks(n: str) -> Column:
+        few = F.least(F.lit(MIN_BLOCKS), F.ceil(F.col(n) / F.lit(block_rows)))
+        return F.greatest(F.lit(1), few, F.ceil(F.col(n) / F.lit(LARGE_BLOCK * block_rows))).cast("int")
+
     # Block counts are set per context from its own row counts, so one large context (a hot
     # fold or list) gets many blocks without multiplying the rows of every other context.
     # The count table has one row per context, so it is broadcast.
@@ -93,8 +120,8 @@ def knn_join(
         .join(t.groupBy(*ctx).agg(F.count(F.lit(1)).alias("_nt")), ctx, "inner")
         .select(
             *ctx,
-            F.greatest(F.lit(1), F.ceil(F.col("_nq") / F.lit(block_rows))).cast("int").alias("_bq"),
-            F.greatest(F.lit(1), F.ceil(F.col("_nt") / F.lit(block_rows))).cast("int").alias("_bt"),
+            n_blocks("_nq").alias("_bq"),
+            n_blocks("_nt").alias("_bt"),
         )
     )
     blocks = F.broadcast(blocks)
@@ -130,7 +157,7 @@ def knn_join(
     local = (
         qb.groupBy(*keys)
         .cogroup(tb.groupBy(*keys))
-        .applyInPandas(_local_topk(k, ctx, label_field.dataType.simpleString()), schema)
+        .applyInPandas(_local_topk(k, ctx), schema)
     )
     w = Window.partitionBy(*ctx, "query_id").orderBy("distance", "train_id")
     return local.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)

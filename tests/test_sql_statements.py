@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from foldwise.plans import evaluation, history, ingest, linear, neighbors, networks, prep, scores, splits
+from foldwise.plans import audits, evaluation, history, ingest, linear, neighbors, networks, prep, scores, splits
 from foldwise.streaming import jobs as streams
 from oracle import compare, same_rows
 
-MODULES = [scores, history, prep, splits, neighbors, ingest, linear, networks, evaluation]
+MODULES = [scores, history, prep, splits, neighbors, ingest, linear, networks, evaluation, audits]
 CASES = [
     (m, name[: -len("_SQL")].lower())
     for m in MODULES
