@@ -34,15 +34,11 @@ def in_hash_order(rows: DataFrame, key: str, n: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(key), key).limit(n)
 
 
-def fit_linear(
-    rows: DataFrame, features: str, label: str, penalty: float, few_features: bool = False
-) -> LogisticRegressionModel:
+def fit_linear(rows: DataFrame, features: str, label: str, penalty: float) -> LogisticRegressionModel:
     """Logistic regression, fitted until its loss settles, whose model only adds the linear score to what
-    it transforms; ``few_features`` penalises absolute instead of squared weights, so that most become
-    zero, and takes at most 60 steps."""
-    steps = {"maxIter": 60} if few_features else {"maxIter": MAX_STEPS, "tol": TOLERANCE}
+    it transforms."""
     learner = LogisticRegression(
-        featuresCol=features, labelCol=label, regParam=penalty, elasticNetParam=float(few_features), standardization=False, **steps
+        featuresCol=features, labelCol=label, regParam=penalty, standardization=False, maxIter=MAX_STEPS, tol=TOLERANCE
     )
     return learner.fit(rows).setPredictionCol("").setProbabilityCol("")
 

@@ -55,6 +55,7 @@ def test_severity_ranks_held_out_texts(spark):
         rows.append((i, " ".join(rng.sample(plain, 20) + ["nasty"] * grade), grade))
     docs = spark.createDataFrame([*rows, (900, None, None), (901, "", None)], "doc_id long, text string, grade int")
     model = severity.fit_severity(docs.where("doc_id < 300"))
+    assert 0 < len(model.weights) < 60 and model.thresholds == sorted(model.thresholds)
     scored = {r.doc_id: r for r in model.score(docs).collect()}
     test = [scored[i] for i in range(300, 400)]
     assert len(scored) == 402
