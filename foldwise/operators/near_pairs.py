@@ -16,9 +16,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.operators.neighbors import knn_join
+
 BLOCK_ROWS = 1024
 # Pivots are held by every task. More rows than this many blocks only make cells of several blocks.
 MAX_PIVOTS = 4096
@@ -112,37 +114,19 @@ class Cells:
 def nearest_in_context(rows: DataFrame, k: int, path: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The k nearest other rows of the same context for every row of (ctx, id, features), with ids that
     occur once: ctx, id, rank, neighbour_id and distance, equal distances by smaller id. A row alone in its
-    context has none. Intermediate tables are written below ``path``.
-
-    The nearest rows of a row's own block give the radius in which it looks elsewhere."""
-    cells = Cells(rows, path, block_rows)
-    schema = "ctx string, id long, neighbour_id long, distance double"
-
-    def nearest(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"ctx": [], "id": [], "neighbour_id": [], "distance": []})
-        right = right.sort_values("id")
-        ids, own = right["id"].to_numpy(), left["id"].to_numpy()
-        d = squared_distances(_stacked(left["features"]), _stacked(right["features"]))
-        d[own[:, None] == ids] = np.inf
-        order = np.argsort(d, axis=1, kind="stable")[:, :k]
-        near = np.sqrt(np.take_along_axis(d, order, axis=1))
-        keep = np.isfinite(near)
-        if "radius" in left:
-            keep &= near <= left["radius"].to_numpy()[:, None]
-        who, _ = np.nonzero(keep)
-        return pd.DataFrame({"ctx": left["ctx"].iloc[0], "id": own[who], "neighbour_id": ids[order[keep]], "distance": near[keep]})
-
-    cells.at_home(nearest, schema).write.parquet(f"{path}/at_home")
-    close = rows.sparkSession.read.parquet(f"{path}/at_home")
-    found = close.groupBy("ctx", "id").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("most"))
-    reach = cells.home.select("ctx", "id").join(found, ["ctx", "id"], "left").select(
-        "ctx", "id", F.when(F.col("n") >= k, F.col("most")).otherwise(float("inf")).alias("radius")
-    )
-    ranked = close.unionByName(cells.away(reach, nearest, schema)).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("ctx", "id").orderBy("distance", "neighbour_id")).cast("int")
+    context has none. The rows are written once below ``path``.
+
+    In many dimensions the nearest rows are almost as far as any others, so no cell could be skipped, and
+    all rows of a context are compared, in blocks."""
+    rows.select(F.col("ctx").cast("string").alias("ctx"), F.col("id").cast("long").alias("id"), "features").where(
+        "ctx IS NOT NULL").write.parquet(f"{path}/rows")
+    rows = rows.sparkSession.read.parquet(f"{path}/rows")
+    near = knn_join(
+        rows.select("ctx", "id", F.col("id").alias("query_id"), "features"),
+        rows.select("ctx", "id", F.col("id").alias("train_id"), "features", F.lit(0).alias("label")),
+        k, ["ctx"], block_rows=block_rows, apart="id",
     )
-    return ranked.where(F.col("rank") <= k).select("ctx", "id", "rank", "neighbour_id", "distance")
+    return near.select("ctx", F.col("query_id").alias("id"), "rank", F.col("train_id").alias("neighbour_id"), "distance")
 
 
 def _spanning_links(ids: np.ndarray, near: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:

@@ -1,10 +1,11 @@
 """Exact k-nearest-neighbour search and the vote rules built on it.
 
 Spark has no exact kNN join, and a cross join would materialise every pair. ``knn_join``
-instead hashes both sides into bounded blocks, co-groups every (query block, train block)
-pair, keeps a local top-k per query in NumPy, and takes the global top-k with a window whose
-partitions hold at most k x (train blocks) rows. Work stays O(n m p) as exact search must,
-but memory per task is bounded by the block size and the pairs spread over the cluster.
+instead hashes both sides into blocks and brings every (query block, train block) pair together
+in one task. The task holds the queries, lets the training rows stream past and keeps the k
+nearest of each query in NumPy; a window takes the k nearest over all blocks. Work stays
+O(n m p) as exact search must, but as only the queries have to fit in a task, blocks are large and
+each row is copied only a few times.
 
 Both sides carry context columns (for instance an outer fold, or an outer and an inner
 fold). Neighbours are only searched within the same context, which lets one job serve every
@@ -18,15 +19,20 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_ROWS = 2048
-# Every row is copied once per block of the other side, so large contexts get blocks of four times as many
-# rows; smaller ones are cut into up to four blocks a side, for enough tasks.
-LARGE_BLOCK = 4
+# Contexts of more than one block are cut into up to four blocks a side, for enough tasks. Every row is
+# copied once per block of the other side, so there are more only where a block would hold more than this
+# many times as many queries, or training rows, or more feature values than a task should hold.
 MIN_BLOCKS = 4
+HELD_BLOCK = 32
+STREAMED_BLOCK = 128
+HELD_VALUES = 1 << 24
 # Values of a distance matrix, or of a matrix of differences, held at a time.
 CHUNK_VALUES = 4_000_000
 
@@ -35,55 +41,167 @@ def _squared_distances(Q: np.ndarray, X: np.ndarray, qi: np.ndarray, ti: np.ndar
     """Of the rows ``qi`` of Q to the rows ``ti`` of X, from exact differences."""
     step = max(1, CHUNK_VALUES // max(1, Q.shape[1]))
     parts = [X[ti[s : s + step]] - Q[qi[s : s + step]] for s in range(0, len(qi), step)]
-    return np.concatenate([np.einsum("ij,ij->i", d, d) for d in parts]) if parts else np.zeros(0)
-
-
-def _local_topk(k: int, ctx_cols: list[str]):
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        cols = [*ctx_cols, "query_id", "train_id", "label", "distance"]
-        if left.empty or right.empty:
-            return pd.DataFrame({c: [] for c in cols})
-        Q = np.stack(left["_qf"].to_numpy()).astype(np.float64)
-        X = np.stack(right["_tf"].to_numpy()).astype(np.float64)
-        tid = right["train_id"].to_numpy()
-        qn = np.einsum("ij,ij->i", Q, Q)
+    return np.concatenate([(d**2).sum(axis=1) for d in parts]) if parts else np.zeros(0)
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+class _Nearest:
+    """The k nearest of the training rows seen so far, for each query of a block."""
+
+    def __init__(self, held: list[pa.RecordBatch], k: int):
+        self.k, self.Q = k, np.concatenate([_matrix(b["_f"]) for b in held])
+        self.ids = np.concatenate([b["_id"].to_numpy() for b in held])
+        self.groups = pd.concat([b["_g"].to_pandas() for b in held]) if "_g" in held[0].schema.names else None
+        self.norms = np.einsum("ij,ij->i", self.Q, self.Q)
+        self.distance = np.full((len(self.Q), k), np.inf)
+        self.train_id = np.zeros((len(self.Q), k), np.int64)
+        self.place = np.full((len(self.Q), k), -1)  # among the training rows seen; -1: none yet
+        self.labels: list[pa.Array] = []
+        self.seen = 0
+
+    def add(self, batch: pa.RecordBatch) -> None:
+        X, tid, k = _matrix(batch["_f"]), batch["_id"].to_numpy(), self.k
         xn = np.einsum("ij,ij->i", X, X)
-        kk = min(k, len(X))
-        groups = None
-        if "_qg" in left:
-            groups = pd.factorize(pd.concat([left["_qg"], right["_tg"]]), use_na_sentinel=False)[0]
+        if self.groups is not None:
+            groups = pd.factorize(pd.concat([self.groups, batch["_g"].to_pandas()]), use_na_sentinel=False)[0]
+            query_group, train_group = groups[: len(self.Q)], groups[len(self.Q) :]
         step = max(1, CHUNK_VALUES // len(X))
-        found = []
-        for s in range(0, len(Q), step):
-            norms = qn[s : s + step, None] + xn[None, :]
-            approx = norms - 2.0 * (Q[s : s + step] @ X.T)
-            if groups is not None:
-                own = groups[: len(Q)][s : s + step, None] == groups[None, len(Q) :]
-                approx[own] = np.inf
-            kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
+        for s in range(0, len(self.Q), step):
+            at = slice(s, s + step)
+            # Squared distances less the query's norm, and less what rounding may have added.
+            near = (-2.0 * self.Q[at]) @ X.T
+            near += xn * (1 - 1e-9)
+            if self.groups is not None:
+                near[query_group[at, None] == train_group] = np.inf
+            most = self.distance[at, -1] ** 2
+            if len(X) > k and np.isinf(most).any():
+                first = np.argpartition(near, k - 1, axis=1)[:, :k]
+                rows = np.repeat(np.arange(len(first)), k)
+                d2 = _squared_distances(self.Q[at], X, rows, first.ravel()).reshape(first.shape)
+                d2[np.isinf(np.take_along_axis(near, first, axis=1))] = np.inf
+                most = np.minimum(most, d2.max(axis=1))
             # The dot-product form can misorder near ties, so it only shortlists candidates;
             # their distances are then recomputed exactly from the differences.
-            shortlist = approx <= kth[:, None] + 1e-9 * norms + 1e-12
-            if groups is not None:
-                shortlist &= ~own
+            shortlist = near <= (most * (1 + 1e-12) - self.norms[at] * (1 - 1e-9) + 1e-12)[:, None]
+            if self.groups is not None:
+                shortlist &= near < np.inf
             qi, ti = np.nonzero(shortlist)
-            qi += s
-            d2 = _squared_distances(Q, X, qi, ti)
-            order = np.lexsort((tid[ti], d2, qi))
-            qi, ti, d2 = qi[order], ti[order], d2[order]
-            nearest = np.arange(len(qi)) - np.searchsorted(qi, qi) < kk
-            found.append((qi[nearest], ti[nearest], d2[nearest]))
-        qi, ti, d2 = (np.concatenate(part) for part in zip(*found, strict=True))
-        res = {c: np.repeat(left[c].to_numpy()[:1], len(qi)) for c in ctx_cols}
-        res["query_id"] = left["query_id"].to_numpy()[qi]
-        res["train_id"] = tid[ti]
-        res["label"] = right["label"].to_numpy()[ti]
-        res["distance"] = np.sqrt(d2)
-        return pd.DataFrame(res)
+            if len(qi):
+                qi += s
+                self._merge(qi, np.sqrt(_squared_distances(self.Q, X, qi, ti)), tid[ti], self.seen + ti)
+        self.labels.append(batch["label"])
+        self.seen += len(X)
+
+    def _merge(self, qi: np.ndarray, distance: np.ndarray, train_id: np.ndarray, place: np.ndarray) -> None:
+        k, rows = self.k, np.unique(qi)
+        qi = np.concatenate([np.repeat(rows, k), qi])
+        distance = np.concatenate([self.distance[rows].ravel(), distance])
+        train_id = np.concatenate([self.train_id[rows].ravel(), train_id])
+        place = np.concatenate([self.place[rows].ravel(), place])
+        order = np.lexsort((train_id, distance, place < 0, qi))
+        qi = qi[order]
+        rank = np.arange(len(qi)) - np.searchsorted(qi, qi)
+        order, qi, rank = order[rank < k], qi[rank < k], rank[rank < k]
+        self.distance[qi, rank], self.train_id[qi, rank], self.place[qi, rank] = distance[order], train_id[order], place[order]
+
+    def found(self) -> dict[str, pa.Array]:
+        qi, rank = np.nonzero(self.place >= 0)
+        labels = pa.chunked_array(self.labels).take(pa.array(self.place[qi, rank])).combine_chunks()
+        return {"query_id": pa.array(self.ids[qi]), "train_id": pa.array(self.train_id[qi, rank]),
+                "label": labels, "distance": pa.array(self.distance[qi, rank])}
+
+
+def _blocks_of(batches, keys: list[str]):
+    """The batches cut where a key changes, each with whether it starts a block."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        new = np.zeros(batch.num_rows - 1, bool)
+        for c in [*keys, "_side"]:
+            new |= pc.not_equal(batch[c][1:], batch[c][:-1]).to_numpy(zero_copy_only=False)
+        ends = [0, *(np.flatnonzero(new) + 1).tolist(), batch.num_rows]
+        for start, end in zip(ends[:-1], ends[1:], strict=True):
+            part = batch.slice(start, end - start)
+            key = [part[c][0].as_py() for c in keys]
+            yield part, key != last
+            last = key
+
+
+def _nearest_fn(k: int, ctx: list[str], keys: list[str]):
+    """The task over partitions sorted by block, with the queries of each block first."""
+
+    def result(nearest: _Nearest, part: pa.RecordBatch) -> pa.RecordBatch:
+        found = nearest.found()
+        n = len(found["query_id"])
+        return pa.RecordBatch.from_pydict({**{c: pa.repeat(part[c][0], n) for c in ctx}, **found})
+
+    def run(batches):
+        held, nearest, last = [], None, None
+        for part, starts in _blocks_of(batches, keys):
+            if starts:
+                if nearest:
+                    yield result(nearest, last)
+                held, nearest = [], None
+            if part["_side"][0].as_py() == 0:
+                held.append(part)
+            elif held or nearest:
+                if not nearest:
+                    held, nearest = [], _Nearest(held, k)
+                nearest.add(part)
+            last = part.slice(0, 1)
+        if nearest:
+            yield result(nearest, last)
 
     return run
 
 
+def block_pairs(queries: DataFrame, train: DataFrame, ctx: list[str], block_rows: int = BLOCK_ROWS,
+                apart: str | None = None) -> DataFrame:
+    """Both sides of ``knn_join``, each row once for every block of the other side, with the rows of a pair
+    of blocks together and its queries first."""
+    label = train.schema["label"].dataType
+
+    def side(rows: DataFrame, number: int, id_col: str, label_col: Column) -> DataFrame:
+        return rows.select(*ctx, F.lit(number).alias("_side"), F.col(id_col).cast("long").alias("_id"),
+                           F.col("features").cast("array<double>").alias("_f"), label_col.alias("label"),
+                           *([F.col(apart).alias("_g")] if apart else []))
+
+    rows = side(queries, 0, "query_id", F.lit(None).cast(label)).unionByName(side(train, 1, "train_id", F.col("label")))
+
+    def n_blocks(n: str, most: Column) -> Column:
+        few = F.least(F.lit(MIN_BLOCKS), F.ceil(F.col(n) / F.lit(block_rows)))
+        return F.greatest(F.lit(1), few, F.ceil(F.col(n) / most)).cast("int")
+
+    # Block counts are set per context from its own row counts, so one large context (a hot
+    # fold or list) gets many blocks without multiplying the rows of every other context.
+    # The count table has one row per context, so it is broadcast.
+    held = F.least(F.lit(HELD_BLOCK * block_rows), F.lit(HELD_VALUES) / F.greatest(F.col("_width"), F.lit(1)))
+    blocks = F.broadcast(
+        rows.groupBy(*ctx)
+        .agg(F.count_if(F.col("_side") == 0).alias("_nq"), F.count_if(F.col("_side") == 1).alias("_nt"),
+             F.max(F.size("_f")).alias("_width"))
+        .where("_nq > 0 AND _nt > 0")
+        .select(*ctx, n_blocks("_nq", held).alias("_bq"), n_blocks("_nt", F.lit(STREAMED_BLOCK * block_rows)).alias("_bt"))
+    )
+    rows = rows.join(blocks, ctx, "inner") if ctx else rows.crossJoin(blocks)
+
+    is_query = F.col("_side") == 0
+    own = F.pmod(F.xxhash64("_id"), F.when(is_query, F.col("_bq")).otherwise(F.col("_bt"))).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.when(is_query, F.col("_bt")).otherwise(F.col("_bq")) - 1))
+    keys = [*ctx, "_qb", "_tb"]
+    return (
+        rows.withColumn("_own", own).withColumn("_other", other)
+        .withColumn("_qb", F.when(is_query, F.col("_own")).otherwise(F.col("_other")))
+        .withColumn("_tb", F.when(is_query, F.col("_other")).otherwise(F.col("_own")))
+        .drop("_bq", "_bt", "_own", "_other")
+        .repartition(*keys).sortWithinPartitions(*keys, "_side")
+    )
+
+
 def knn_join(
     queries: DataFrame,
     train: DataFrame,
@@ -100,65 +218,17 @@ def knn_join(
     Returns ctx columns, ``query_id``, ``rank`` (1..k), ``train_id``, ``label``, ``distance``.
     """
     ctx = list(ctx_cols)
-    # Fresh column names on each side: both often derive from one scan, and the co-group
-    # needs unambiguous attributes.
-    q = queries.select(*[F.col(c).alias(c) for c in ctx], F.col("query_id").alias("query_id"),
-                       F.col("features").alias("_qf"), *([F.col(apart).alias("_qg")] if apart else []))
-    t = train.select(*[F.col(c).alias(c) for c in ctx], F.col("train_id").alias("train_id"),
-                     F.col("features").alias("_tf"), F.col("label").alias("label"),
-                     *([F.col(apart).alias("_tg")] if apart else []))
-
-    def n_blocks(n: str) -> Column:
-        few = F.least(F.lit(MIN_BLOCKS), F.ceil(F.col(n) / F.lit(block_rows)))
-        return F.greatest(F.lit(1), few, F.ceil(F.col(n) / F.lit(LARGE_BLOCK * block_rows))).cast("int")
-
-    # Block counts are set per context from its own row counts, so one large context (a hot
-    # fold or list) gets many blocks without multiplying the rows of every other context.
-    # The count table has one row per context, so it is broadcast.
-    blocks = (
-        q.groupBy(*ctx).agg(F.count(F.lit(1)).alias("_nq"))
-        .join(t.groupBy(*ctx).agg(F.count(F.lit(1)).alias("_nt")), ctx, "inner")
-        .select(
-            *ctx,
-            n_blocks("_nq").alias("_bq"),
-            n_blocks("_nt").alias("_bt"),
-        )
-    )
-    blocks = F.broadcast(blocks)
-
-    def with_blocks(side: DataFrame) -> DataFrame:
-        return side.join(blocks, ctx, "inner") if ctx else side.crossJoin(blocks)
-
-    # Block keys must have one type on both sides, or equal keys hash to different tasks.
-    qb = (
-        with_blocks(q)
-        .withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.col("_bq")).cast("int"))
-        .withColumn("_tb", F.explode(F.sequence(F.lit(0), F.col("_bt") - 1)))
-        .drop("_bq", "_bt")
-    )
-    tb = (
-        with_blocks(t)
-        .withColumn("_tb", F.pmod(F.xxhash64("train_id"), F.col("_bt")).cast("int"))
-        .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_bq") - 1)))
-        .drop("_bq", "_bt")
-    )
-    label_field = t.schema["label"]
-    ctx_fields = [q.schema[c] for c in ctx]
+    pairs = block_pairs(queries, train, ctx, block_rows, apart)
     schema = T.StructType(
         [
-            *[T.StructField(f.name, f.dataType) for f in ctx_fields],
+            *[T.StructField(c, pairs.schema[c].dataType) for c in ctx],
             T.StructField("query_id", T.LongType()),
             T.StructField("train_id", T.LongType()),
-            T.StructField("label", label_field.dataType),
+            T.StructField("label", train.schema["label"].dataType),
             T.StructField("distance", T.DoubleType()),
         ]
     )
-    keys = [*ctx, "_qb", "_tb"]
-    local = (
-        qb.groupBy(*keys)
-        .cogroup(tb.groupBy(*keys))
-        .applyInPandas(_local_topk(k, ctx), schema)
-    )
+    local = pairs.mapInArrow(_nearest_fn(k, ctx, [*ctx, "_qb", "_tb"]), schema)
     w = Window.partitionBy(*ctx, "query_id").orderBy("distance", "train_id")
     return local.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from foldwise.operators.near_pairs import Cells, connected_groups, linked_within, nearest_in_context
+from foldwise.operators.neighbors import block_pairs
 from foldwise.plans.near_copies_of_scans import knn_join_skewed_context, leak_free_folds
 from foldwise.sources import datasets
 
@@ -37,6 +38,12 @@ def test_neighbours_equal_those_of_all_pairs(spark, points, tmp_path, block_rows
     assert sorted((r.ctx, r.id, r.rank, r.neighbour_id) for r in got) == sorted(want)
 
 
+def test_rows_of_a_hot_context_are_copied_a_few_times(spark):
+    # 75 times as many rows as the smallest block that is cut.
+    rows = spark.range(3000).selectExpr("'hot' AS ctx", "id", "id AS query_id", "id AS train_id", "array(double(id)) AS features", "0 AS label")
+    assert block_pairs(rows, rows, ["ctx"], block_rows=40, apart="id").count() <= 8 * 3000
+
+
 @pytest.mark.parametrize("block_rows", [16, 1000])
 def test_groups_equal_those_of_all_pairs(spark, points, tmp_path, block_rows):
     rows = _frame(spark, points, [""] * len(points)).drop("ctx")
