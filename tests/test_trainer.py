@@ -228,3 +228,23 @@ def test_stopped_training_goes_on_from_the_last_written_epoch(spark, tmp_path):
     assert sorted(resumed.history) == sorted(straight.history)
     with pytest.raises(ValueError):
         train(rows, [ModelSpec(0, [4, 1], "logistic", 4, 0.3, 7, outer=0)], state_path=path)
+
+
+def test_blocks_are_arrays_in_the_partition_of_their_number(spark):
+    from foldwise.operators.trainer import Block, packed_blocks, prepare_rows
+
+    rows = _random_problem(spark)
+    prepared, group_of, n_shards = prepare_rows(rows, [ModelSpec(m, [4, 1], "logistic", 1) for m in range(3)], 25)
+    blocks = packed_blocks(prepared)
+    n_groups = max(group_of.values()) + 1
+    for i in range(n_shards * n_groups):
+        # A visit runs tasks for the blocks it needs, and no others.
+        block = Block(spark.sparkContext.runJob(blocks, list, [i]))
+        assert block.shard * n_groups + block.group == i and block.X.shape == (len(block.y), 4)
+    blocks.unpersist()
+
+
+def test_plain_descent_carries_no_moments():
+    spec = ModelSpec(0, [2, 1], "square", 1, batch_size=2)
+    _, moments = run_shard(spec, init_params(spec), None, np.ones((4, 2)), np.ones(4), np.arange(4), 0, 0)
+    assert moments.steps == 2 and moments.first is None and moments.second is None
