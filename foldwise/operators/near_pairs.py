@@ -27,6 +27,10 @@ MAX_PIVOTS = 4096
 # Only contexts with more than one row in so many get several cells. There are at most that many of them,
 # so every task can know them.
 MAX_LARGE = 10_000
+# Rows of a region of space, of which half to twice as many are compared in one task.
+REGION_ROWS = 4096
+# Main axes across which space may be cut.
+MAX_AXES = 32
 _BLOCK = ["ctx", "cell", "block"]
 _HOME = "ctx string, id long, features array<double>, cell int, cells array<int>, gaps array<double>"
 
@@ -144,38 +148,106 @@ def _spanning_links(ids: np.ndarray, near: Callable[[int], np.ndarray]) -> list[
     return links
 
 
-def linked_within(rows: DataFrame, radius: float, path: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+class Regions:
+    """A division of space such that any two rows within ``radius`` share a region.
+
+    It is learnt from a bounded sample: a region with more than ``region_rows`` rows is cut across one of
+    the main axes, where few rows lie. Rows below the cut by at most the radius belong to both sides. Where
+    no cut would keep most rows apart, the region stays whole."""
+
+    def __init__(self, sample: np.ndarray, n_rows: int, radius: float, region_rows: int):
+        # A little more than the radius makes up for rounding.
+        self.margin = radius * (1 + 1e-9) + 1e-9
+        centred = sample - sample.mean(0)
+        self.axes = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :MAX_AXES]
+        self.cuts: list[tuple[int, float, int, int] | None] = []
+        self._cut(sample @ self.axes, region_rows * len(sample) / max(1, n_rows))
+
+    def _cut(self, Z: np.ndarray, most: float) -> int:
+        node = len(self.cuts)
+        self.cuts.append(None)
+        if len(Z) > max(most, 8):
+            spread = np.argsort(-Z.std(0), kind="stable")[:4]
+            at = np.quantile(Z[:, spread], np.linspace(0.3, 0.7, 9), axis=0)
+            shared = ((Z[:, spread] > at[:, None] - self.margin) & (Z[:, spread] <= at[:, None])).mean(1)
+            q, a = np.unravel_index(shared.argmin(), shared.shape)
+            axis, t = int(spread[a]), float(at[q, a])
+            low, high = Z[:, axis] <= t, Z[:, axis] > t - self.margin
+            if shared[q, a] < 0.4 and max(low.sum(), high.sum()) < 0.9 * len(Z):
+                self.cuts[node] = axis, t, self._cut(Z[low], most), self._cut(Z[high], most)
+        return node
+
+    def of(self, X: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of rows in X and a region of each, for all their regions."""
+        Z, places, regions, left = X @ self.axes, [], [], [(0, np.arange(len(X)))]
+        while left:
+            node, rows = left.pop()
+            if self.cuts[node] is None:
+                places.append(rows)
+                regions.append(np.full(len(rows), node))
+            else:
+                axis, t, low, high = self.cuts[node]
+                z = Z[rows, axis]
+                left += [(low, rows[z <= t]), (high, rows[z > t - self.margin])]
+        return np.concatenate(places), np.concatenate(regions)
+
+
+def _within(X: np.ndarray, radius: float) -> np.ndarray:
+    """Which rows are within ``radius`` of each other. Distances from products are exact enough for all
+    but a few pairs, whose differences are taken."""
+    C = X - X.mean(0)
+    norms, near = (C**2).sum(1), np.zeros((len(X), len(X)), bool)
+    doubt = 1e-12 * X.shape[1] * (norms.max() + radius**2)
+    step = max(1, 4_000_000 // len(X))
+    for s in range(0, len(X), step):
+        d = norms[s:s + step, None] + norms - 2 * (C[s:s + step] @ C.T) - radius**2
+        near[s:s + step] = d <= 0
+        i, j = np.nonzero(np.abs(d) <= doubt)
+        for k in range(0, len(i), 10_000):
+            a, b = i[k:k + 10_000] + s, j[k:k + 10_000]
+            near[a, b] = ((X[a] - X[b]) ** 2).sum(1) <= radius**2
+    return near
+
+
+def linked_within(rows: DataFrame, radius: float, path: str, block_rows: int = REGION_ROWS) -> DataFrame:
     """Links (a, b) between rows of (id, features) that join exactly those which are connected through
     steps of at most ``radius``. Rows with equal features are linked to one of them, which alone is
-    compared with others, so copies cost nothing."""
-    equal = rows.groupBy("features").agg(F.min("id").alias("first"))
-    copies = rows.join(equal, "features").where(F.col("id") != F.col("first")).select(F.col("first").alias("a"), F.col("id").alias("b"))
-    cells = Cells(equal.select(F.lit("").alias("ctx"), F.col("first").alias("id"), "features"), path, block_rows)
-
-    def link(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"a": [], "b": []})
-        near = squared_distances(_stacked(left["features"]), _stacked(right["features"])) <= radius**2
-        if left is right:
-            links = _spanning_links(left["id"].to_numpy(), lambda i: near[i])
-        else:
-            n, ids = len(left), np.concatenate([left["id"], right["id"]])
-            both = np.zeros((2, len(ids)), bool)
-
-            def across(i: int) -> np.ndarray:
-                both[0] = False
-                if i < n:
-                    both[0, n:] = near[i]
-                else:
-                    both[0, :n] = near[:, i - n]
-                return both[0]
-
-            links = _spanning_links(ids, across)
-        return pd.DataFrame(links, columns=["a", "b"])
-
-    reach = cells.home.select("ctx", "id", F.lit(float(radius)).alias("radius"))
-    near = cells.at_home(link, "a long, b long").unionByName(cells.away(reach, link, "a long, b long"))
-    return copies.unionByName(near)
+    compared with others, so copies cost nothing. The rows compared are written once below ``path``.
+
+    Rows are compared within their region, and in pairs of blocks where a region is still large."""
+    spark = rows.sparkSession
+    rows.groupBy("features").agg(F.min("id").alias("first")).write.parquet(f"{path}/different")
+    equal = spark.read.parquet(f"{path}/different")
+    copies = rows.join(equal.hint("merge"), "features").where(F.col("id") != F.col("first")).select(
+        F.col("first").alias("a"), F.col("id").alias("b"))
+    n = equal.count()
+    if not n:
+        return copies
+    # About MAX_PIVOTS rows, at most twice as many.
+    sample = equal.where(F.pmod(F.xxhash64("first"), F.lit(max(1, n // MAX_PIVOTS))) == 0).select("features").toPandas()
+    regions = spark.sparkContext.broadcast(Regions(_stacked(sample["features"]), n, radius, block_rows))
+
+    def settle(batches):
+        for pdf in batches:
+            if len(pdf):
+                at, region = regions.value.of(_stacked(pdf["features"]))
+                yield pdf.iloc[at].assign(region=region)
+
+    settled = equal.select(F.col("first").alias("id"), "features").mapInPandas(settle, "id long, features array<double>, region int")
+    # Regions are counted without their rows' features.
+    sizes = settled.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / block_rows / 2).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    # With two blocks or more, every pair of blocks meets once; a block also meets itself there.
+    other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: o != F.col("own")))
+    met = settled.join(F.broadcast(sizes), "region").withColumn("own", own).withColumn("other", F.explode(other)).select(
+        "region", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "id", "features")
+
+    def link(pdf: pd.DataFrame) -> pd.DataFrame:
+        near = _within(_stacked(pdf["features"]), radius)
+        return pd.DataFrame(_spanning_links(pdf["id"].to_numpy(), lambda i: near[i]), columns=["a", "b"])
+
+    return copies.unionByName(met.groupBy("region", "one", "two").applyInPandas(link, "a long, b long"))
 
 
 def connected_groups(links: DataFrame) -> DataFrame:

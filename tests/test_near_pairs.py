@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from foldwise.operators.near_pairs import Cells, connected_groups, linked_within, nearest_in_context
+from foldwise.operators.near_pairs import Cells, Regions, connected_groups, linked_within, nearest_in_context
 from foldwise.operators.neighbors import block_pairs
 from foldwise.plans.near_copies_of_scans import knn_join_skewed_context, leak_free_folds
 from foldwise.sources import datasets
@@ -89,3 +89,21 @@ def test_scans_have_neighbours_in_their_own_batch(spark, small_dir):
     batch = spark.read.parquet(f"{small_dir}/digit_scans.parquet").select("scan_id", "batch_code", "label").toPandas().set_index("scan_id")
     assert len(got) and (batch.batch_code[got.neighbour_id].to_numpy() == got.batch_code).all()
     assert (batch.label[got.neighbour_id].to_numpy() == got.neighbour_label).all() and (got.scan_id != got.neighbour_id).all()
+
+
+def test_near_rows_share_a_region_and_few_rows_have_many():
+    rng = np.random.default_rng(8)
+    copies = []
+    for n in (2000, 16000):
+        X = rng.normal(size=(n, 12)) * np.array([9, 8, 7, 6, *[0.5] * 8])
+        X[1::2] = X[::2] + rng.normal(size=(n // 2, 12)) * 0.2
+        regions = Regions(X[:1500], n, 1.0, 250)
+        at, region = regions.of(X)
+        found = [set() for _ in X]
+        for i, r in zip(at, region, strict=True):
+            found[i].add(r)
+        near = np.flatnonzero(((X[::2] - X[1::2]) ** 2).sum(1) <= 1) * 2
+        assert len(near) and all(found[i] & found[i + 1] for i in near)
+        copies.append(len(at))
+    # Eight times as many rows; all pairs would be 64 times as many.
+    assert copies[1] < 16 * copies[0] and len(set(region)) > 16
