@@ -105,3 +105,10 @@ def test_id_rank_with_a_dense_run_of_ids(spark):
         b = sum(1 for s in splits if i >= s)
         counts[b] = counts.get(b, 0) + 1
     assert max(counts.values()) <= 2 * len(ids) / 16
+
+
+def test_ranking_keeps_the_rows_off_the_driver(spark, tmp_path, capsys):
+    # A small file stands for a compressed one, whose rows are larger than it looks.
+    spark.range(100).write.parquet(str(tmp_path / "rows"))
+    FO.kfold_assign(spark.read.parquet(str(tmp_path / "rows")), "id").explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "BroadcastExchange" not in plan
