@@ -8,6 +8,9 @@ thus grows with the visits, not with the square of the rows.
 
 Rows carry a context, and are only compared within it. A small context is one cell, a hot one is cut into
 as many as it needs.
+
+For links within a small radius, ``Regions`` cuts space where few rows lie instead: only rows close to a cut
+are copied, and any two near rows share a region.
 """
 
 from __future__ import annotations
