@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from foldwise.operators.neighbors import knn_join, pair_distances, vote_nearest_tie, vote_smallest_tie
+from foldwise.operators.neighbors import block_pairs, knn_join, mean_target, pair_distances, vote_nearest_tie, vote_smallest_tie
 from foldwise.plans import neighbors
 
 
@@ -52,6 +52,24 @@ def test_vote_rules(spark):
     assert smallest == {1: 3, 2: 4}
 
 
+def test_votes_for_every_k_equal_a_vote_for_each(spark):
+    rng = np.random.default_rng(2)
+    rows = [(q, r, int(rng.integers(0, 4))) for q in range(30) for r in range(1, 3 + q % 9)]
+    near = spark.createDataFrame(rows, "query_id long, rank int, label int")
+    for vote in (vote_nearest_tie, vote_smallest_tie, mean_target):
+        found = vote(near, ["query_id"], [1, 2, 5, 7])
+        got = {(r["k"], r["query_id"]): r["prediction"] for r in found.collect()}
+        one = {(k, r["query_id"]): r["prediction"] for k in (1, 2, 5, 7) for r in vote(near.where(f"rank <= {k}"), ["query_id"]).collect()}
+        assert got.keys() == one.keys() and all(abs(got[x] - one[x]) < 1e-12 for x in one)
+
+
+def test_copies_of_rows_are_packed(spark):
+    rows = spark.range(2000).selectExpr("0 AS ctx", "id AS query_id", "id AS train_id", "transform(sequence(1, 64), i -> double(id % 7)) AS features", "0 AS label")
+    pairs = block_pairs(rows, rows, ["ctx"], block_rows=400)
+    copied = pairs.selectExpr("sum(length(_f)) AS bytes", "sum(size(_id)) AS rows").first()
+    assert copied.rows == 2 * 4 * 2000 and copied.bytes < copied.rows * 64 * 8 / 4
+
+
 def test_pair_distances_cover_every_pair(spark):
     rng = np.random.default_rng(3)
     Q, X, _, q, t = _frames(spark, rng, 5, 9)
